@@ -1,0 +1,74 @@
+"""Compare a Spark result with DuckDB SQL over the same Parquet tables."""
+
+from __future__ import annotations
+
+import datetime
+import decimal
+import glob
+import math
+import os
+
+import duckdb
+import pandas as pd
+
+
+def duckdb_frame(sql: str, data_dir: str) -> pd.DataFrame:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for path in glob.glob(os.path.join(data_dir, "*.parquet")):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con.execute(sql).fetchdf()
+
+
+def _norm(v):
+    if v is None or v is pd.NaT:
+        return None
+    try:
+        if pd.isna(v):
+            return None
+    except (TypeError, ValueError):
+        pass
+    if isinstance(v, float):
+        if math.isnan(v):
+            return None
+        return float(f"{v:.9g}")
+    if isinstance(v, decimal.Decimal):
+        return float(f"{float(v):.9g}")
+    if hasattr(v, "item") and not isinstance(v, (str, bytes)):
+        try:
+            return _norm(v.item())
+        except (ValueError, AttributeError):
+            pass
+    if isinstance(v, datetime.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+        if v.time() == datetime.time(0):
+            return v.date().isoformat()
+        return v.isoformat()
+    if isinstance(v, datetime.date):
+        return v.isoformat()
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    return v
+
+
+def rows(df: pd.DataFrame) -> list[tuple]:
+    out = []
+    for rec in df.itertuples(index=False):
+        out.append(tuple(_norm(v) if not isinstance(v, float) or not pd.isna(v) else None
+                         for v in rec))
+    return out
+
+
+def assert_same(spark_df, sql: str, data_dir: str, ordered: bool = False) -> None:
+    got = spark_df.toPandas()
+    want = duckdb_frame(sql, data_dir)
+    assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
+    g, w = rows(got), rows(want)
+    assert len(g) == len(w), (len(g), len(w))
+    if not ordered:
+        key = lambda r: tuple((x is None, str(x)) for x in r)
+        g, w = sorted(g, key=key), sorted(w, key=key)
+    for a, b in zip(g, w):
+        assert a == b, (a, b)
