@@ -32,7 +32,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        if v.is_integer() and abs(v) < 2**53:
+        if v.is_integer() and abs(v) < 1e12:
             return int(v)
         return float(f"{v:.9g}")
     if isinstance(v, decimal.Decimal):
