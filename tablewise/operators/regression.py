@@ -99,6 +99,19 @@ def moment_matrix(df: DataFrame, columns: Sequence[str]) -> tuple[int, np.ndarra
     return int(row["n"]), means, cov
 
 
+def _scaled_inverse(sxx: np.ndarray) -> np.ndarray:
+    """Inverse of a cross-product matrix, solved on the correlation scale so
+    that features of very different magnitude keep their precision."""
+    d = np.sqrt(np.diag(sxx))
+    d[d == 0] = 1.0
+    corr = sxx / np.outer(d, d)
+    try:
+        inv_corr = np.linalg.inv(corr)
+    except np.linalg.LinAlgError:
+        inv_corr = np.linalg.pinv(corr)
+    return inv_corr / np.outer(d, d)
+
+
 def _fit_from_moments(target: str, features: list[str], n: int, means: np.ndarray,
                       cov: np.ndarray, idx: list[int]) -> OlsModel:
     """Solve OLS from the moment matrix; ``idx`` picks the feature rows."""
@@ -106,7 +119,7 @@ def _fit_from_moments(target: str, features: list[str], n: int, means: np.ndarra
     sxx = s[np.ix_(idx, idx)]
     sxy = s[idx, 0]
     syy = s[0, 0]
-    inv = np.linalg.pinv(sxx)
+    inv = _scaled_inverse(sxx)
     beta = inv @ sxy
     xbar = means[idx]
     const = means[0] - beta @ xbar
