@@ -188,3 +188,33 @@ def dense_ids(df: DataFrame, keys: Sequence[str], name: str, start: int = 1,
     return (d.join(sizes, "_b")
               .withColumn(name, (F.lit(start - 1) + F.col("_off") + F.col("_rn")).cast("bigint"))
               .drop("_b", "_rn", "_off"))
+
+
+def rank_in_groups(df: DataFrame, by: Sequence[str], order: str, tiebreak: str,
+                   name: str = "rank", descending: bool = True,
+                   buckets: int | None = None) -> DataFrame:
+    """1-based rank of each row within its ``by`` group by (``order``,
+    ``tiebreak``), newest first when ``descending``.
+
+    ``order`` (numeric or timestamp) is cut into value ranges shared by all
+    groups, the rank runs inside each (group, range), and the sizes of a
+    group's later ranges are added. A group holding a large share of the
+    rows is therefore ranked by many tasks, not by one.
+    """
+    buckets = buckets or default_buckets(df)
+    o = F.col(order)
+    o = F.unix_micros(o) if dict(df.dtypes)[order].startswith("timestamp") else o
+    d = df.withColumn("_o", o.cast("double"))
+    d = _bucketed(d, "_o", (), buckets)
+    d = d.withColumn("_b", -F.col("_b") if descending else F.col("_b"))
+    ordering = [F.desc(order), F.desc(tiebreak)] if descending else [F.asc(order), F.asc(tiebreak)]
+    w = Window.partitionBy(*by, "_b").orderBy(*ordering)
+    d = d.withColumn("_in", F.row_number().over(w))
+    sizes = d.groupBy(*by, "_b").agg(F.count(F.lit(1)).alias("_n"))
+    # per group at most ``buckets`` rows, so each window partition is bounded
+    sizes = sizes.withColumn(
+        "_off", F.sum("_n").over(Window.partitionBy(*by).orderBy("_b")) - F.col("_n"))
+    cond = [d[k].eqNullSafe(sizes[k]) for k in by] + [d["_b"] == sizes["_b"]]
+    out = d.join(sizes, cond).drop(*[sizes[k] for k in by], sizes["_b"])
+    return (out.withColumn(name, (F.col("_off") + F.col("_in")).cast("int"))
+               .drop("_o", "_b", "_in", "_n", "_off"))
