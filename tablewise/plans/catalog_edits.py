@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewise.operators.mutate import (
-    cascade_delete, delete_first, delete_restrict, delete_where, observed_write,
+    apply_defaults, cascade_delete, delete_first, delete_restrict, delete_where, observed_write,
     update_first, update_where,
 )
 from tablewise.session import new_folder
@@ -148,3 +148,19 @@ SELECT 'order_lines', (SELECT COUNT(*) FROM order_lines)::BIGINT,
        (SELECT COUNT(*) FROM order_lines WHERE order_id IN (SELECT order_id FROM gone_orders))::BIGINT,
        (SELECT COUNT(*) FROM order_lines WHERE order_id NOT IN (SELECT order_id FROM gone_orders))::BIGINT
 """
+
+
+def order_defaults() -> dict:
+    """Declared column defaults of order headers."""
+    return {"status": F.lit("pending"),
+            "total_amount": F.lit(0).cast("decimal(10,2)"),
+            "items": F.array().cast("array<struct<book_id:bigint,quantity:int>>"),
+            "ingested_at": F.current_timestamp()}
+
+
+def append_orders(orders: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Append ``incoming`` order rows to ``orders``: columns the source
+    omits get their declared defaults; explicit NULLs stay NULL."""
+    filled = apply_defaults(incoming, order_defaults())
+    filled = filled.select(*[F.col(f.name).cast(f.dataType) for f in orders.schema.fields])
+    return orders.unionByName(filled)
