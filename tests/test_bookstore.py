@@ -3,7 +3,7 @@
 import pytest
 
 from tablewise.plans import bookstore as b, catalog_edits as e, documents as d
-from oracle import assert_same
+from sql_compare import assert_same
 
 CASES = [
     (b.catalog_with_contributors, b.CATALOG_WITH_CONTRIBUTORS_SQL, True),

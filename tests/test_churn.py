@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from tablewise.plans import churn as c
-from oracle import assert_same
+from sql_compare import assert_same
 
 CASES = [
     (c.churn_rate, c.CHURN_RATE_SQL),

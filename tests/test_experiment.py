@@ -8,7 +8,7 @@ import pytest
 
 from tablewise.functions.distributions import t_sf_scalar
 from tablewise.plans import experiment as x
-from oracle import assert_same
+from sql_compare import assert_same
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])

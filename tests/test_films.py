@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from tablewise.plans import films as f
-from oracle import assert_same
+from sql_compare import assert_same
 
 CASES = [
     (f.movies_clean, f.MOVIES_CLEAN_SQL, False),

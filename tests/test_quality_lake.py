@@ -4,7 +4,7 @@ union-find over the same rows."""
 import pytest
 
 from tablewise.plans import lake as k, quality as q
-from oracle import assert_same
+from sql_compare import assert_same
 
 CASES = [
     (q.completeness_rate, q.COMPLETENESS_RATE_SQL),

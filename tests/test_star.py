@@ -3,7 +3,7 @@
 import pytest
 
 from tablewise.plans import star
-from oracle import assert_same
+from sql_compare import assert_same
 
 CASES = [
     (star.revenue_by_category, star.REVENUE_BY_CATEGORY_SQL, True),

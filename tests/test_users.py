@@ -8,7 +8,7 @@ from tablewise.operators import etl as E
 from tablewise.plans import users as u
 from tablewise.streaming import users as su
 from tablewise.sources.tables import read_table
-from oracle import assert_same
+from sql_compare import assert_same
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
