@@ -39,6 +39,33 @@ def checked_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     return F.broadcast(df) if n <= max_rows else df
 
 
+MAX_LITERAL_VALUES = 100_000
+
+
+def _group_key(by: Sequence[str]) -> Column:
+    """Text key of a group (NULL-safe) for literal lookup maps."""
+    return F.concat_ws("\u0001", *[F.coalesce(F.col(k).cast("string"), F.lit("\u0000"))
+                                   for k in by])
+
+
+def _literal_map(rows: list, value_type: str) -> Column:
+    if not rows:
+        return F.create_map().cast(f"map<string,{value_type}>")
+    return F.create_map(*[x for k, v in rows for x in (F.lit(k), F.lit(v))]) \
+        .cast(f"map<string,{value_type}>")
+
+
+def _small_lookup(table: DataFrame, by: Sequence[str], value: Column, value_type: str,
+                  width: int) -> Column | None:
+    """Collect a per-group table into a literal map (group key -> value) when
+    it holds at most MAX_LITERAL_VALUES numbers; None when it is larger."""
+    limit = max(1, MAX_LITERAL_VALUES // max(1, width))
+    rows = table.select(_group_key(by).alias("k"), value.alias("v")).limit(limit + 1).collect()
+    if len(rows) > limit:
+        return None
+    return _literal_map([(r["k"], r["v"]) for r in rows], value_type)
+
+
 def _bucket_of(x: Column, bounds: Column) -> Column:
     """Index of the value range of ``x``: the number of bounds below it."""
     return F.size(F.filter(bounds, lambda b: b < x))
@@ -53,6 +80,9 @@ def _bucketed(df: DataFrame, order: str, by: Sequence[str], buckets: int) -> Dat
         bounds = [float(v) for v in (row["b"] or [])]
         return df.withColumn("_b", _bucket_of(F.col(order), F.lit(bounds).cast("array<double>")))
     table = df.groupBy(*by).agg(approx.alias("_bounds"))
+    lookup = _small_lookup(table, by, F.col("_bounds"), "array<double>", buckets)
+    if lookup is not None:
+        return df.withColumn("_b", _bucket_of(F.col(order), lookup[_group_key(by)]))
     table = checked_broadcast(table)
     cond = [df[k].eqNullSafe(table[k]) for k in by]
     return (df.join(table, cond).drop(*[table[k] for k in by])
@@ -81,10 +111,18 @@ def cumulative(df: DataFrame, order: str, measures: Sequence[str], by: Sequence[
     for m in measures:
         totals = totals.withColumn(f"_off_{m}", F.sum(f"_t_{m}").over(wb) - F.col(f"_t_{m}"))
     totals = totals.select(*by, "_b", *[f"_off_{m}" for m in measures])
-    # one row per (group, bucket): proven small without groups, counted with them
-    totals = checked_broadcast(totals) if by else F.broadcast(totals)
-    cond = [d[k].eqNullSafe(totals[k]) for k in by] + [d["_b"] == totals["_b"]]
-    out = d.join(totals, cond).drop(*[totals[k] for k in by], totals["_b"])
+    key = _group_key([*by, "_b"])
+    lookups = {}
+    if by:
+        for m in measures:
+            lookups[m] = _small_lookup(totals, [*by, "_b"], F.col(f"_off_{m}"), "double", 1)
+    if by and all(v is not None for v in lookups.values()):
+        out = d.withColumns({f"_off_{m}": lookups[m][key] for m in measures})
+    else:
+        # one row per (group, bucket): proven small without groups, counted with them
+        totals = checked_broadcast(totals) if by else F.broadcast(totals)
+        cond = [d[k].eqNullSafe(totals[k]) for k in by] + [d["_b"] == totals["_b"]]
+        out = d.join(totals, cond).drop(*[totals[k] for k in by], totals["_b"])
     for m in measures:
         out = out.withColumn(f"cum_{m}", F.col(f"_off_{m}") + F.col(f"_in_{m}"))
     return out.drop("_o", "_b", *[f"_in_{m}" for m in measures],
@@ -116,6 +154,29 @@ def _targets(probs: Sequence[float]) -> Column:
                            (n1 * p - F.floor(n1 * p)).alias("frac")))
 
 
+MAX_DIRECT_DISTINCT = 1_000_000
+
+
+def _bounded_percentiles(df: DataFrame, value: str, probs: Sequence[float],
+                         by: list[str]) -> DataFrame | None:
+    """Spark's exact ``percentile`` keeps every distinct value of a group in
+    one buffer. When an approximate distinct count shows that no group holds
+    more than MAX_DIRECT_DISTINCT values (with a 5% margin), that buffer is
+    bounded and one aggregate pass answers exactly; otherwise None."""
+    x = F.col(value).cast("double")
+    base = df.select(*by, x.alias("_x")).where(F.col("_x").isNotNull() & ~F.isnan("_x"))
+    est = base.groupBy(*by).agg(F.approx_count_distinct("_x", 0.05).alias("_d")) \
+              .agg(F.max("_d")).first()[0]
+    if est is not None and est * 1.2 > MAX_DIRECT_DISTINCT:
+        return None
+    agg = base.groupBy(*by).agg(
+        F.percentile("_x", [float(p) for p in probs]).alias("_q"),
+        F.count(F.lit(1)).alias("n"))
+    cells = F.arrays_zip(F.array(*[F.lit(float(p)) for p in probs]).alias("p"),
+                         F.col("_q").alias("quantile"))
+    return agg.select(*by, "n", F.inline(cells)).select(*by, "p", "quantile", "n")
+
+
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
                     by: Sequence[str] = (), buckets: int | None = None) -> DataFrame:
     """Exact quantiles with linear interpolation at position (n-1)p of the
@@ -126,9 +187,15 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
     step, at most two per quantile.
     """
     by = list(by)
+    direct = _bounded_percentiles(df, value, probs, by)
+    if direct is not None:
+        return direct
     ranks = value_ranks(df, value, by, buckets)
     sizes = ranks.groupBy(*by).agg(F.sum("count").alias("n"))
-    if by:
+    lookup = _small_lookup(sizes, by, F.col("n"), "bigint", 1) if by else None
+    if lookup is not None:
+        d = ranks.withColumn("n", lookup[_group_key(by)]).withColumn("_t", _targets(probs))
+    elif by:
         sizes = checked_broadcast(sizes.withColumn("_t", _targets(probs)))
         cond = [ranks[k].eqNullSafe(sizes[k]) for k in by]
         d = ranks.join(sizes, cond).drop(*[sizes[k] for k in by])
