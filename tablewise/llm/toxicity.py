@@ -43,7 +43,7 @@ def swapped(words: set[str], groups=IDENTITY_TERMS) -> set[str] | None:
 
 
 def fit_toxicity(rows: list[tuple[list[int], list[int] | None, int]], size: int, penalty: float = 10.0,
-                 rounds: int = 400, decay: float = 1e-3) -> tuple[np.ndarray, float]:
+                 rounds: int = 300, decay: float = 0.3) -> tuple[np.ndarray, float]:
     """Logistic weights for ``(features, features after the swap, label)`` rows.
     Besides the usual loss, the squared change of the score between a text and
     its counterfactual is penalised."""
@@ -62,7 +62,7 @@ def fit_toxicity(rows: list[tuple[list[int], list[int] | None, int]], size: int,
     w, bias = np.zeros(size, np.float32), 0.0
     m, v = np.zeros(size + 1), np.zeros(size + 1)
     for t in range(1, rounds + 1):
-        error = (1 / (1 + np.exp(-np.clip(x @ w + bias, -30, 30))) - y) / len(y)
+        error = ((1 / (1 + np.exp(-np.clip(x @ w + bias, -30, 30))) - y) / len(y)).astype(np.float32)
         step = x.T @ error + decay / len(y) * w
         if len(change):
             step += 2 * penalty / len(y) * (change.T @ (change @ w))
@@ -75,7 +75,7 @@ def fit_toxicity(rows: list[tuple[list[int], list[int] | None, int]], size: int,
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, use: Column, id_col: str = "doc_id",
                    text_col: str = "text", label_col: str = "toxic", sample_rows: int = 10_000,
-                   vocabulary: int = 2_000, least_docs: int = 4) -> DataFrame:
+                   vocabulary: int = 300, least_docs: int = 4) -> DataFrame:
     """``docs`` with ``score``, the chance that a document is toxic, from 0 to 1.
 
     Features are the different words of the whole text and their beginnings. At
