@@ -91,3 +91,12 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return near_duplicate_groups(read(spark, data_dir, "documents"))
+
+
+def keep_one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with only the smallest id of each near-duplicate group, once. Rows
+    without an id stay."""
+    groups = near_duplicate_groups(docs, id_col, text_col)
+    stays = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_stays")).distinct()
+    known = docs.where(F.col(id_col).isNotNull()).join(stays, F.col(id_col) == F.col("_stays"), "left_semi")
+    return known.dropDuplicates([id_col]).union(docs.where(F.col(id_col).isNull()))
