@@ -8,8 +8,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
 
 from tablewise.llm.common import read
 
@@ -17,8 +19,10 @@ _SPACE = "▁"
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 # Line ends, and NUL, which pandas takes for the end of a string, stand alone.
 _UNIT = re.compile(f"{_SPACE}[^{_SPACE}\n\0]*|[^{_SPACE}\n\0]+|[\n\0]")
-_BATCH_CHARS = 4_000_000
-_SAMPLES = "array<struct<pieces:array<int>,log_probability:double,inclusion:double>>"
+_BATCH_CHARS = 1_000_000
+_NOISE = 38.0  # no Gumbel number made from 53 random bits exceeds this
+_SAMPLES = ArrayType(StructType([StructField("pieces", ArrayType(IntegerType())), StructField("log_probability", DoubleType()),
+                                 StructField("inclusion", DoubleType())]))
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -46,13 +50,17 @@ class PieceModel:
         self.processor = p = SentencePieceProcessor(model_proto=model)
         self.bytes = [p.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         found: dict[int, list[tuple[int, int, float]]] = {}
+        self.begun: dict[int, np.ndarray] = {}  # by length, a bit for each beginning of a longer piece
         self.single: dict[str, int] = {}
         for i in range(p.get_piece_size()):
             piece = p.id_to_piece(i)
             if p.is_control(i) or p.is_unknown(i) or p.is_byte(i) or p.is_unused(i) or _SPACE in piece[1:]:
                 continue
             weight = -sharpness * np.log(2.0 + max(0.0, -p.get_score(i))) if p.get_score(i) > -1e8 else -sharpness * 20
-            found.setdefault(len(piece), []).append((self._hash(piece), i, weight))
+            hashes = self._hashes(piece)
+            found.setdefault(len(piece), []).append((hashes[-1], i, weight))
+            for length, h in enumerate(hashes[:-1], 1):
+                self.begun.setdefault(length, np.zeros(1 << 18, bool))[h >> 46] = True
             if len(piece) == 1:
                 self.single[piece] = i
         self.tables = {}
@@ -66,14 +74,12 @@ class PieceModel:
                               np.uint64(64 - size.bit_length() + 1))
 
     @staticmethod
-    def _hash(piece: str) -> int:
-        h = 0
-        for c in piece:
-            h = (h * 0x100000001B3 + int(_mix(np.array([ord(c)], np.uint64) + _BASE)[0])) % 2 ** 64
-        return h
-
-    def lattice(self, units: list[str]) -> "Lattice":
-        return Lattice(self, units)
+    def _hashes(piece: str) -> list[int]:
+        """Rolling hashes of all beginnings, the piece itself last."""
+        out = [0]
+        for value in _mix(np.array([ord(c) for c in piece], np.uint64) + _BASE).tolist():
+            out.append((out[-1] * 0x100000001B3 + value) % 2 ** 64)
+        return out[1:]
 
 
 class Lattice:
@@ -94,7 +100,7 @@ class Lattice:
         begin, size, piece, weight = [], [], [], []
         for length in range(1, max(model.tables, default=0) + 1):
             if length > 1:
-                keep = left[at] >= length
+                keep = (left[at] >= length) & model.begun[length - 1][(rolling >> np.uint64(46)).astype(np.int64)]
                 at, rolling = at[keep], rolling[keep]
                 if not len(at):
                     break
@@ -119,7 +125,9 @@ class Lattice:
         weight = np.concatenate([*weight, np.full(len(spelled), -12.0)])
         # from the ends of the units backwards: the mass of all ways to finish
         mass = np.zeros(n + 1)
-        order = np.argsort(left[begin] * (n + 1) + begin)
+        order = np.argsort(begin, kind="stable")
+        short = left[begin[order]]
+        order = order[np.argsort(short.astype(np.uint16) if n and short.max() < 65536 else short, kind="stable")]
         begin, size, piece, weight = begin[order], size[order], piece[order], weight[order]
         rest, firsts = left[begin], np.flatnonzero(np.diff(begin, prepend=-1))
         levels = np.flatnonzero(np.diff(rest[firsts], prepend=-1))
@@ -188,18 +196,22 @@ class _Search:
 def _expand(lattice: Lattice, s: _Search, of: np.ndarray, edges: np.ndarray, new: int, top: float, keep: int) -> None:
     """Add a sample whose decisions from ``new`` on are fresh, and open the nodes
     that branch off there."""
-    chance = lattice.log_chance[edges]
-    total = np.cumsum(chance)
+    total = np.cumsum(lattice.log_chance[edges])
     s.paths.append((of, edges))
     s.scores.append(float(total[-1]) if len(total) else 0.0)
-    with np.errstate(divide="ignore"):
-        mass = (total - chance)[new:] + np.log(np.maximum(-np.expm1(chance[new:]), 0.0))
-    mass[lattice.first[lattice.begin[edges[new:]] + 1] - lattice.first[lattice.begin[edges[new:]]] == 1] = -np.inf
-    salt = np.uint64(len(s.paths) << 56)
-    value = _below(mass, top, _uniform(np.full(len(mass), s.seed ^ salt), np.arange(len(mass)) + 1))
-    best = np.argpartition(-value, keep)[:keep] if len(value) > keep else np.arange(len(value))
-    s.open += [(float(value[i]), len(s.paths) - 1, int(i) + new, frozenset([int(edges[new + i])]))
-               for i in best if value[i] > -np.inf]
+    seed = np.array([s.seed ^ np.uint64(len(s.paths) << 56)])
+    for at in range(new, len(edges), 512):
+        if len(s.open) > keep and total[at - 1] + _NOISE < sorted(node[0] for node in s.open)[-keep - 1]:
+            break  # whatever branches off from here on has too little mass
+        some = edges[at:at + 512]
+        chance, begin = lattice.log_chance[some], lattice.begin[some]
+        with np.errstate(divide="ignore"):
+            mass = total[at:at + 512] - chance + np.log(-np.expm1(np.minimum(chance, 0.0)))
+        mass[lattice.first[begin + 1] - lattice.first[begin] == 1] = -np.inf
+        value = _below(mass, top, _uniform(seed, np.arange(at, at + len(some)) + 1))
+        best = np.argpartition(-value, keep)[:keep + 1] if len(value) > keep + 1 else np.arange(len(value))
+        s.open += [(float(value[i]), len(s.paths) - 1, int(i) + at, frozenset([int(some[i])]))
+                   for i in best if value[i] > -np.inf]
 
 
 def _branch(lattice: Lattice, s: _Search) -> tuple[float, np.ndarray, np.ndarray, int]:
@@ -298,21 +310,32 @@ def segment(docs: DataFrame, model: bytes, k: int = 2, id_col: str = "doc_id", t
     Samples depend only on ``seed``, the id and the text, not on how rows are dealt
     to tasks. A null or empty text has one segmentation without pieces.
     """
-    @F.pandas_udf(_SAMPLES)
-    def samples(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+    def samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = PieceModel(model)
-        for keys, texts in batches:
-            texts = [t or "" for t in texts]
-            seeds = [xxhash.xxh64_intdigest(str(key), seed) for key in keys]
-            out, begin, chars = [], 0, 0
-            for i, text in enumerate(texts):
-                chars += len(text)
-                if chars >= _BATCH_CHARS or i + 1 == len(texts):
-                    out += sample_segmentations(pieces, texts[begin:i + 1], seeds[begin:i + 1], k)
+        for batch in batches:
+            names = batch.schema.names
+            keys, texts = batch.column(names.index(id_col)), batch.column(names.index(text_col))
+            begin, chars = 0, 0
+            for i in range(len(batch)):
+                chars += len(texts[i].as_py() or "")
+                if chars >= _BATCH_CHARS or i + 1 == len(batch):
+                    part = slice(begin, i + 1)
+                    seeds = [xxhash.xxh64_intdigest(str(key), seed) for key in keys[part].to_pylist()]
+                    found = sample_segmentations(pieces, [t or "" for t in texts[part].to_pylist()], seeds, k)
+                    yield pa.RecordBatch.from_arrays([*batch.slice(begin, i + 1 - begin).columns, _arrow(found)], [*names, "samples"])
                     begin, chars = i + 1, 0
-            yield pd.Series([[{"pieces": p, "log_probability": a, "inclusion": b} for p, a, b in x] for x in out])
 
-    return docs.withColumn("samples", samples(F.col(id_col).cast("string"), F.col(text_col)))
+    kept = docs.drop("samples")
+    return kept.mapInArrow(samples, StructType([*kept.schema.fields, StructField("samples", _SAMPLES)]))
+
+
+def _arrow(found: list[list[tuple]]) -> pa.Array:
+    flat = [sample for samples in found for sample in samples]
+    offsets = lambda sizes: np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+    pieces = pa.ListArray.from_arrays(offsets([len(p) for p, _, _ in flat]), np.concatenate([p for p, _, _ in flat]).astype(np.int32))
+    each = pa.StructArray.from_arrays([pieces, pa.array([x[1] for x in flat], pa.float64()), pa.array([x[2] for x in flat], pa.float64())],
+                                      ["pieces", "log_probability", "inclusion"])
+    return pa.ListArray.from_arrays(offsets([len(x) for x in found]), each)
 
 
 def decode(pieces: DataFrame, model: bytes, column: str = "pieces") -> DataFrame:
