@@ -98,5 +98,5 @@ def email_syntax_ok(email: str | Column) -> Column:
     its first nor its last character. Unicode letters are allowed."""
     e = col_(email)
     domain = F.substring_index(e, "@", -1)
-    return (e.isNotNull() & e.rlike(r"^[^@\s]+@[^@\s]+$")
+    return (e.isNotNull() & e.rlike(r"(?U)^[^@\s]+@[^@\s]+\z")
             & domain.rlike(r"^.+\..+$"))

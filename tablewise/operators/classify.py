@@ -219,6 +219,6 @@ def roc_auc(df: DataFrame, actual: str, score: str) -> DataFrame:
     counts = score_counts(df, actual, score)
     cum = cumulative(counts, "s", ["neg"])
     below = F.col("cum_neg") - F.col("neg")
-    agg = cum.agg(F.sum(F.col("pos") * (below + 0.5 * F.col("neg"))).alias("u"),
+    agg = cum.agg(F.sum(F.col("pos").cast("double") * (below + 0.5 * F.col("neg"))).alias("u"),
                   F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    return agg.select(F.try_divide(F.col("u"), F.col("P") * F.col("N")).cast("double").alias("auc"))
+    return agg.select(F.try_divide(F.col("u"), F.col("P").cast("double") * F.col("N")).cast("double").alias("auc"))

@@ -36,9 +36,7 @@ def risk_value_segments(df: DataFrame, p: str, value: str, clv: float = 2000,
         m = seg == lab
         aggs += [F.count_if(m).alias(f"n{i}"),
                  F.coalesce(F.sum(F.when(m, pp * clv)), F.lit(0.0)).alias(f"l{i}"),
-                 F.coalesce(F.sum(F.when(m, F.when(F.col(p).isNull(), 0.0)
-                                         .otherwise(pp * clv * success - cost))), F.lit(0.0))
-                 .alias(f"g{i}")]
+                 F.coalesce(F.sum(F.when(m, pp * clv * success - cost)), F.lit(0.0)).alias(f"g{i}")]
     wide = df.agg(*aggs)
     cells = F.array(*[F.struct(F.lit(lab).alias("segment"), F.col(f"n{i}").alias("n"),
                                F.col(f"l{i}").cast("double").alias("expected_loss"),

@@ -88,8 +88,9 @@ def two_proportion_ztest(df: DataFrame, arm: str, outcome: str, control: str = "
 def pooled_ttest(stats: DataFrame, alpha: float = 0.05) -> DataFrame:
     """Pooled-variance t-test of mean_b > mean_a from ``arm_stats``."""
     df_ = (F.col("n_a") + F.col("n_b") - 2).cast("double")
-    sp2 = ((F.col("n_a") - 1) * F.col("v_a") + (F.col("n_b") - 1) * F.col("v_b")) / df_
-    t = (F.col("mean_b") - F.col("mean_a")) / F.sqrt(sp2 * (1.0 / F.col("n_a") + 1.0 / F.col("n_b")))
+    sp2 = F.try_divide((F.col("n_a") - 1) * F.col("v_a") + (F.col("n_b") - 1) * F.col("v_b"), df_)
+    t = F.try_divide(F.col("mean_b") - F.col("mean_a"),
+                     F.sqrt(sp2 * (1.0 / F.col("n_a") + 1.0 / F.col("n_b"))))
     out = stats.withColumn("df", df_).withColumn("t", F.when(df_ > 0, t))
     out = out.withColumn("p_value", t_sf(F.col("t"), F.col("df")))
     return out.withColumn("reject", F.col("p_value") < alpha)
@@ -99,8 +100,8 @@ def welch_ttest(stats: DataFrame, alpha: float = 0.05) -> DataFrame:
     """Welch's unequal-variance t-test from ``arm_stats``: one-sided (b > a)
     and two-sided p-values."""
     qa, qb = F.col("v_a") / F.col("n_a"), F.col("v_b") / F.col("n_b")
-    t = (F.col("mean_b") - F.col("mean_a")) / F.sqrt(qa + qb)
-    dof = (qa + qb) ** 2 / (qa ** 2 / (F.col("n_a") - 1) + qb ** 2 / (F.col("n_b") - 1))
+    t = F.try_divide(F.col("mean_b") - F.col("mean_a"), F.sqrt(qa + qb))
+    dof = F.try_divide((qa + qb) ** 2, qa ** 2 / (F.col("n_a") - 1) + qb ** 2 / (F.col("n_b") - 1))
     out = stats.select(t.alias("t"), dof.alias("df"))
     out = out.withColumn("p_one", t_sf(F.col("t"), F.col("df"))) \
              .withColumn("p_two", 2.0 * t_sf(F.abs(F.col("t")), F.col("df")))

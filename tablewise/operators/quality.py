@@ -9,14 +9,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewise.functions.columns import email_syntax_ok
+from tablewise.operators.graph import connected_components
 from tablewise.session import checkpoint
 
 ADDRESS_PARTS = ["street", "city", "postal_code", "country"]
 
 
 def normalized_email(c: str = "email") -> Column:
-    """Email compared without surrounding blanks and case."""
-    return F.lower(F.trim(F.col(c)))
+    """Email compared without surrounding white space and case."""
+    return F.lower(F.regexp_replace(c, r"(?U)^\s+|\s+\z", ""))
 
 
 def address_complete(col: str = "address", blank_ok: bool = True) -> Column:
@@ -80,33 +81,18 @@ def identity_edges(df: DataFrame, id_col: str, keys: dict[str, Column]) -> DataF
     return out.where(F.col("node").isNotNull()).distinct()
 
 
-def connected_components(ids: DataFrame, edges: DataFrame, id_col: str,
-                         max_rounds: int = 100) -> DataFrame:
-    """Smallest id of each connected group of accounts linked through shared
-    identifiers, by label propagation over the account-identifier graph.
+def linked_accounts(ids: DataFrame, edges: DataFrame, id_col: str) -> DataFrame:
+    """``(id, label)``: the smallest id of each group of accounts linked through
+    shared identifiers, over chains of any length.
 
-    Each round takes, per identifier, the smallest label of its accounts
-    and, per account, the smallest label of its identifiers. Labels are
-    checkpointed every round, so lineage stays one round deep and a lost
-    executor recomputes at most one round. No pair of accounts is ever
-    formed, so an identifier shared by many accounts costs one aggregate row.
+    Every account is linked to the smallest one with the same identifier, so an
+    identifier shared by many accounts costs one link each, not one per pair.
     """
-    labels = checkpoint(ids.select(id_col).distinct().withColumn("label", F.col(id_col)))
-    for _ in range(max_rounds):
-        node_label = (edges.join(labels, id_col).groupBy("node")
-                           .agg(F.min("label").alias("nl")))
-        proposed = (edges.join(node_label, "node").groupBy(id_col)
-                         .agg(F.min("nl").alias("nl")))
-        new = (labels.join(proposed, id_col, "left")
-                     .select(id_col, F.least("label", F.coalesce("nl", "label")).alias("label"),
-                             (F.coalesce(F.col("nl"), F.col("label")) < F.col("label"))
-                             .alias("_moved")))
-        new = checkpoint(new)
-        moved = new.where("_moved").limit(1).count()
-        labels = new.drop("_moved")
-        if moved == 0:
-            break
-    return labels
+    edges = checkpoint(edges)
+    least = edges.groupBy("node").agg(F.min(id_col).alias("_least"))
+    found = connected_components(edges.join(least, "node"), id_col, "_least")
+    return (ids.select(id_col).distinct().join(found, F.col(id_col) == F.col("node"), "left")
+               .select(id_col, F.coalesce("component", id_col).alias("label")))
 
 
 def pseudonym(c: Column, key: str) -> Column:

@@ -107,7 +107,7 @@ def crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     s = read_table(spark, data_dir, "shoppers")
     edges = Q.identity_edges(s, "customer_id", {"e": Q.normalized_email(),
                                                 "d": F.col("id_document")})
-    labels = Q.connected_components(s, edges, "customer_id")
+    labels = Q.linked_accounts(s, edges, "customer_id")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return (s.select("customer_id", "source_system").join(labels, "customer_id")
              .join(sizes, "label")
