@@ -78,28 +78,37 @@ def runs(html: str) -> Iterator[tuple[str, int, bool, str, list[tuple[str, str,
         open_.append((tag, f"{parent}/{tag}" + (f".{names.replace('/', '')}" if names else ""), aside, at))
 
 
+def _blocks(found) -> list[tuple[str, str]]:
+    """The blocks of text runs that are not empty, each with the path it begins in."""
+    blocks: dict[int, tuple[str, list[str]]] = {}
+    for path, block, _, text, _ in found:
+        if block in blocks or text.strip():
+            blocks.setdefault(block, (path, []))[1].append(text)
+    return [(path, " ".join("".join(parts).split())) for path, parts in blocks.values()]
+
+
 def _name(path: str, text: str = "") -> int:
     return xxhash.xxh64_intdigest(f"{path}\0{text}") - 2 ** 63
 
 
 def _occurrences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """How often each token occurs on each page. Tokens are the elements, by path,
-    and the text runs in them. ``chars`` is the article text below an element."""
+    and the blocks of text in them. ``chars`` is the article text below an element."""
     for batch in batches:
         out = []
         for host, page, html in zip(batch["host"], batch["page"], batch["html"]):
             count: Counter[tuple[str, str]] = Counter([("", "")])
             chars: Counter[str] = Counter()
             elements: set[tuple[str, int]] = set()
-            for path, _, aside, text, around in runs(html):
+            for _, _, aside, text, around in runs(html):
                 text = " ".join(text.split())
                 if aside or not text:
                     continue
-                count[path, text] += 1
                 for _, outer, _, begin in around:
                     chars[outer] += len(text)
                     elements.add((outer, begin))
             count.update((path, "") for path, _ in elements)
+            count.update(_blocks(r for r in runs(html) if not r[2]))
             out += [(host, _name(*token), page, n, chars[token[0]] if not token[1] else 0, token[0] if not token[1] else None)
                     for token, n in count.items()]
         yield pd.DataFrame(out, columns=["host", "token", "page", "n", "chars", "path"])
@@ -131,12 +140,7 @@ def main_text(html: str | None, template: Template) -> str:
     all blocks that are no aside."""
     found = [r for r in runs(html or "") if not r[2]]
     inside = [r for r in found if (r[0] + "/").startswith(template.slot + "/")]
-    blocks: dict[int, list[str]] = defaultdict(list)
-    for path, block, _, text, _ in inside or found:
-        if _name(path, " ".join(text.split())) not in template.fixed or not text.strip():
-            blocks[block].append(text)
-    lines = (" ".join("".join(parts).split()) for parts in blocks.values())
-    return "\n".join(line for line in lines if line)
+    return "\n".join(text for path, text in _blocks(inside or found) if _name(path, text) not in template.fixed)
 
 
 def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html", least_pages: int = 10,
@@ -144,7 +148,7 @@ def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "h
     """``pages`` with the column ``text``: the article of each page, without menus,
     headers, footers, sidebars, notices, adverts, forms and comments.
 
-    For every host, tokens (elements and text runs) are counted per page. Tokens
+    For every host, tokens (elements and blocks of text) are counted per page. Tokens
     with the same counts on the same pages form an equivalence class; the counts
     are compared by a hash that is summed up before the shuffle, so a host with
     most of the pages costs no task more than others. Classes found on nearly all

@@ -47,15 +47,19 @@ def _steps(x: np.ndarray, cuts: np.ndarray) -> np.ndarray:
     return (x[:, :, None] > cuts[None]).reshape(len(x), -1).astype(np.float32)
 
 
-def _descend(x: np.ndarray, gradient, rounds: int = 400, rate: float = 0.05, decay: float = 1e-4):
-    """Adam on weights and bias for a loss given by its gradient in the logits."""
+def _descend(x: np.ndarray, gradient, rounds: int = 500, rate: float = 0.01, decay: float = 1e-4):
+    """Adam on weights and bias for a loss given by its gradient in the logits. The
+    steps are small, as hundreds of weights move a logit at once: from far out,
+    where all gradients are near zero, there is no way back."""
+    middle = x.mean(axis=0)
+    x = x - middle
     w, m, v = (np.zeros(x.shape[1] + 1) for _ in range(3))
     for t in range(1, rounds + 1):
         g = gradient(np.clip(x @ w[:-1].astype(x.dtype) + w[-1], -30, 30)).astype(x.dtype)
         step = np.append(x.T @ g + decay * w[:-1], g.sum())
         m, v = 0.9 * m + 0.1 * step, 0.999 * v + 0.001 * step ** 2
         w -= rate * (m / (1 - 0.9 ** t)) / (np.sqrt(v / (1 - 0.999 ** t)) + 1e-8)
-    return w[:-1], w[-1]
+    return w[:-1], w[-1] - middle @ w[:-1]
 
 
 def estimate_prior(x: np.ndarray, positive: np.ndarray) -> float:

@@ -162,8 +162,8 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
     new = ["n_bytes", "n_removed", "n_spans", "kept"]
     own = [c for c in docs.columns if c not in new]
-    joined = docs.withColumn("_doc", _key(id_col, text)).join(repeats.withColumnRenamed("doc", "_of"), F.col("_doc") == F.col("_of"), "left")
-    return joined.select(*own, without(text, F.col("found")).alias("_r")).select(*own, *[f"_r.{c}" for c in new])
+    joined = docs.withColumn("_doc", _key(id_col, text)).join(repeats.select(F.col("doc").alias("_of"), F.col("found").alias("_found")), F.col("_doc") == F.col("_of"), "left")
+    return joined.select(*own, without(text, F.col("_found")).alias("_r")).select(*own, *[f"_r.{c}" for c in new])
 
 
 def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
