@@ -11,7 +11,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tablewise.llm.common import read
+from tablewise.llm.common import read, stored
 
 _MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
 _NAMED = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -163,9 +163,9 @@ def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "h
     rows = pages.where(F.col(html_col).isNotNull()).select(
         host.alias("host"), F.xxhash64(url_col, html_col).alias("page"), F.col(html_col).alias("html")).where("host != ''")
     seen = rows.mapInPandas(_occurrences, "host string, token bigint, page bigint, n bigint, chars bigint, path string")
-    tokens = seen.groupBy("host", "token").agg(
+    tokens = stored(seen.groupBy("host", "token").agg(
         F.count(F.lit(1)).alias("pages"), F.sum(F.xxhash64("page", "n").cast("decimal(38,0)")).alias("vector"),
-        F.sum("chars").alias("chars"), F.max("path").alias("path")).where(F.col("pages") >= least_pages)
+        F.sum("chars").alias("chars"), F.max("path").alias("path")).where(F.col("pages") >= least_pages), "page-tokens")
     root = _name("")
     totals = tokens.where(F.col("token") == root).select("host", F.col("pages").alias("of"))
     templates = (tokens.join(totals, "host").where(F.col("pages") >= share * F.col("of"))
