@@ -68,16 +68,21 @@ def test_one_document_of_each_group_stays(spark):
     assert {r.doc_id for r in simhash.keep_one_of_each_group(docs).collect()} == {0, 2, 3}
 
 
-def test_repeated_passages_match_brute_force(spark):
+@pytest.mark.parametrize("chunks", [1, 6])
+def test_repeated_passages_match_brute_force(spark, chunks):
     rng = random.Random(5)
     words = lambda n: " ".join(rng.choice(["é", "ab", "cde", "fghi"]) + str(rng.randrange(10 ** 6)) for _ in range(n))
     common = words(60)
-    texts = [words(30) + common + words(5), words(7) + common, words(50), "a" * 450, None, "", common[:150]]
+    texts = [words(30) + common + words(5), words(7) + common, words(50), "a" * 450, None, "", common[:150],
+             common[100:420], "x" + common[180:390] + words(20)]
+    texts += [texts[2]] * 3
     raw = [(t or "").encode() for t in texts]
     starts = [[t[i:i + 200] for i in range(len(t) - 199)] for t in raw]
     flat = [w for s in starts for w in s]
     count = {w: flat.count(w) for w in set(flat)}
-    got = repeated_passages.drop_repeated_passages(table(spark, texts)).orderBy("doc_id").collect()
+    docs = table(spark, texts).repartition(chunks, "doc_id")
+    got = repeated_passages.drop_repeated_passages(docs).orderBy("doc_id").collect()
+    assert len(got) == len(texts) and repeated_passages.drop_repeated_passages(docs.limit(0)).count() == 0
     for t, windows, row in zip(raw, starts, got):
         gone = np.zeros(len(t), bool)
         for i, w in enumerate(windows):
