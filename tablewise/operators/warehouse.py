@@ -23,23 +23,28 @@ def first_entry_per_key(df: DataFrame, key: str, order: str, cols: Sequence[str]
     return df.groupBy(key).agg(picked.alias("_first")).select(key, "_first.*")
 
 
-def sales_lines(lines: DataFrame, orders: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Order lines with their order's customer and time, at line grain.
+def placed_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Order lines with their order's customer and time, one row per line_id whose
+    order exists, and revenue = quantity * price_at_order.
 
-    Keeps one row per line_id whose order exists and whose isbn is in the
-    catalog. Copies of a line share its order, so de-duplicating on
-    (order_id, line_id) right after the order join reuses the join's
-    partitioning instead of shuffling again. revenue = quantity * price_at_order.
+    Copies of a line share its order, so de-duplicating on (order_id, line_id)
+    right after the order join reuses the join's partitioning instead of
+    shuffling again.
     """
     o = orders.select("order_id", "customer_id", "ordered_at")
     f = (lines.select("line_id", "order_id", "isbn", "quantity", "price_at_order")
               .join(o, "order_id")
               .dropDuplicates(["order_id", "line_id"]))
-    known = catalog.select("isbn").distinct()
-    f = f.join(known, "isbn", "left_semi")
     return f.withColumn("revenue", F.col("quantity") * F.col("price_at_order"))
 
 
+def sales_lines(lines: DataFrame, orders: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The placed lines whose isbn is in the catalog. Reports per isbn sum the
+    placed lines first and look up the catalog afterwards, so that a best
+    seller's lines never meet in one task."""
+    return placed_lines(lines, orders).join(catalog.select("isbn").distinct(), "isbn", "left_semi")
+
+
 def order_revenue(fact: DataFrame) -> DataFrame:
     """Fact rolled up to one row per order: customer, UTC order date, revenue."""
     return (fact.groupBy("order_id")

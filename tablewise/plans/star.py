@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tablewise.functions.columns import date_key, month_name, utc_date
 from tablewise.operators.warehouse import (
-    build_date_dimension, customer_dimension, first_entry_per_key, order_revenue,
+    build_date_dimension, customer_dimension, first_entry_per_key, order_revenue, placed_lines,
     point_in_time, product_dimension, sales_lines, scd1_overwrite, scd2_versions,
 )
 from tablewise.session import new_folder
@@ -29,6 +29,14 @@ def _fact(spark: SparkSession, data_dir: str) -> DataFrame:
                        read_table(spark, data_dir, "book_catalog"))
 
 
+def _sums_per_isbn(spark: SparkSession, data_dir: str, measure: str, name: str) -> DataFrame:
+    """``measure`` of the placed lines summed per isbn, in the catalog or not. The
+    sum is taken where the lines lie, so each task sends one row per isbn."""
+    placed = placed_lines(read_table(spark, data_dir, "order_lines"),
+                          read_table(spark, data_dir, "book_orders"))
+    return placed.groupBy("isbn").agg(F.sum(measure).alias(name))
+
+
 def _products(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_entry_per_key(read_table(spark, data_dir, "book_catalog"), "isbn", "book_id",
                                ["title", "genre", "price"])
@@ -52,9 +60,10 @@ def revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per book genre over the sales fact, highest first.
 
     Revenue is summed per isbn first (the best seller combines map-side),
-    then joined to the one-row-per-isbn product table and summed per genre.
+    then joined to the one-row-per-isbn product table, which drops unknown
+    isbns, and summed per genre.
     """
-    per_isbn = _fact(spark, data_dir).groupBy("isbn").agg(F.sum("revenue").alias("revenue"))
+    per_isbn = _sums_per_isbn(spark, data_dir, "revenue", "revenue")
     by_genre = (per_isbn.join(_products(spark, data_dir), "isbn")
                 .groupBy("genre").agg(F.sum("revenue").cast(MONEY).alias("revenue")))
     return by_genre.orderBy(F.desc_nulls_last("revenue"), F.asc_nulls_first("genre"))
@@ -88,12 +97,15 @@ GROUP BY s.loyalty_tier ORDER BY revenue DESC NULLS LAST, loyalty_tier NULLS FIR
 
 def star_monthly_revenue(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
     """Revenue per month of one year, with month number and full name."""
-    f = _fact(spark, data_dir)
     lo = F.lit(f"{year}-01-01").cast("timestamp")
     hi = F.lit(f"{year + 1}-01-01").cast("timestamp")
-    # a half-open instant range is pushed to the scan; the UTC month is exact
-    f = f.where((F.col("ordered_at") >= lo - F.expr("INTERVAL 1 DAY"))
-                & (F.col("ordered_at") < hi + F.expr("INTERVAL 1 DAY")))
+    # the orders are filtered before the join, so this range of instants reaches
+    # their scan; the UTC year below is exact
+    orders = read_table(spark, data_dir, "book_orders").where(
+        (F.col("ordered_at") >= lo - F.expr("INTERVAL 1 DAY"))
+        & (F.col("ordered_at") < hi + F.expr("INTERVAL 1 DAY")))
+    f = sales_lines(read_table(spark, data_dir, "order_lines"), orders,
+                    read_table(spark, data_dir, "book_catalog"))
     f = f.withColumn("d", utc_date("ordered_at")).where(F.year("d") == year)
     out = (f.groupBy(F.month("d").alias("month"))
             .agg(F.sum("revenue").cast(MONEY).alias("revenue"),
@@ -119,9 +131,9 @@ def _top_quantity(per_isbn: DataFrame, products: DataFrame, k: int) -> DataFrame
 
 def star_top_products(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """The k isbns with the largest quantity sold over the fact."""
-    per_isbn = _fact(spark, data_dir).groupBy("isbn").agg(
-        F.sum("quantity").alias("total_quantity"))
-    return _top_quantity(per_isbn, _products(spark, data_dir), k)
+    products = _products(spark, data_dir)
+    per_isbn = _sums_per_isbn(spark, data_dir, "quantity", "total_quantity")
+    return _top_quantity(per_isbn.join(products, "isbn", "left_semi"), products, k)
 
 
 STAR_TOP_PRODUCTS_SQL = FACT_SQL + """
