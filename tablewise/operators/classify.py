@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewise.operators.ordering import cumulative
+from tablewise.session import checkpoint
 
 UNSEEN = 1e-6
 MAX_PARAMETERS = 200_000
@@ -201,7 +202,7 @@ def roc_curve(df: DataFrame, actual: str, score: str) -> DataFrame:
     """False and true positive rates at each distinct score, descending,
     after a start row at +infinity with (0, 0). Running sums use bucketed
     windows, not one global partition."""
-    counts = score_counts(df, actual, score)
+    counts = checkpoint(score_counts(df, actual, score))  # read several times below
     tot = counts.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N")).first()
     P, N = int(tot["P"] or 0), int(tot["N"] or 0)
     cum = cumulative(counts, "s", ["pos", "neg"], descending=True)
@@ -216,7 +217,7 @@ def roc_curve(df: DataFrame, actual: str, score: str) -> DataFrame:
 def roc_auc(df: DataFrame, actual: str, score: str) -> DataFrame:
     """Probability that a random positive scores above a random negative,
     ties counting one half (the trapezoid area under the ROC curve)."""
-    counts = score_counts(df, actual, score)
+    counts = checkpoint(score_counts(df, actual, score))  # read several times below
     cum = cumulative(counts, "s", ["neg"])
     below = F.col("cum_neg") - F.col("neg")
     agg = cum.agg(F.sum(F.col("pos").cast("double") * (below + 0.5 * F.col("neg"))).alias("u"),

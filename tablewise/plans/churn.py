@@ -146,9 +146,11 @@ def _split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def naive_bayes_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mixed naive Bayes parameters fitted on the train split."""
+    """Mixed naive Bayes parameters fitted on the train split, stored as a new
+    snapshot for later scoring and read back from it."""
     train, _ = _split(spark, data_dir)
-    return C.naive_bayes_fit(train, "label", CATEGORICAL, NUMERIC)
+    model = C.naive_bayes_fit(train, "label", CATEGORICAL, NUMERIC)
+    return write_snapshot(model, new_folder(spark, "naive-bayes-model"))
 
 
 NAIVE_BAYES_FIT_SQL = VALID_SQL + """,

@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from conftest import data_dir
 from tablewise.plans import churn as c
 from sql_compare import assert_same
 
@@ -117,3 +118,10 @@ def test_unseen_and_one_class_values(spark):
     out = {r.f: r.p_churn for r in naive_bayes_predict(test, model, ["f"], ["n"]).collect()}
     assert out["y"] == 1.0
     assert 0 < out["x"] < 1 and 0 < out["z"] < 1
+
+
+def test_naive_bayes_model_is_stored(spark):
+    model = c.naive_bayes_fit(spark, data_dir("sf0.001"))
+    files = model.inputFiles()
+    assert files and all("naive-bayes-model" in f for f in files)
+    assert spark.read.parquet(*files).count() == model.count() > 0
