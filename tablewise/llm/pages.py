@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -22,6 +22,7 @@ _BLOCK = frozenset(
     " h6 header hr html li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
 _CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"},
            "tr": {"tr"}, "option": {"option"}}
+_HOLDERS = frozenset("article body div main section td".split())
 # Elements, and words in class, id or role, that mark what is not the article.
 _ASIDE_TAGS = frozenset(
     "aside button canvas dialog footer form head iframe menu nav noscript object script select style svg template"
@@ -91,86 +92,107 @@ def _name(path: str, text: str = "") -> int:
     return xxhash.xxh64_intdigest(f"{path}\0{text}") - 2 ** 63
 
 
-def _occurrences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """How often each token occurs on each page. Tokens are the elements, by path,
-    and the blocks of text in them. ``chars`` is the article text below an element."""
-    for batch in batches:
-        out = []
-        for host, page, html in zip(batch["host"], batch["page"], batch["html"]):
-            count: Counter[tuple[str, str]] = Counter([("", "")])
-            chars: Counter[str] = Counter()
-            elements: set[tuple[str, int]] = set()
-            for _, _, aside, text, around in runs(html):
-                text = " ".join(text.split())
-                if aside or not text:
+def _signed(x: int) -> int:
+    return (x + 2 ** 63) % 2 ** 64 - 2 ** 63
+
+
+def _may_hold_article(path: str) -> bool:
+    """Whether an element can be the slot. Parts of an ``article`` can't, and of a
+    ``main`` only an ``article`` can: what pages share in there belongs to the text."""
+    *around, tag = [part.partition(".")[0] for part in path.split("/")]
+    return tag in _HOLDERS and "article" not in around and ("main" not in around or tag == "article")
+
+
+def _tokens(blocks: bool):
+    """What to count of each page: the elements that stand once on it, by path, each
+    with the sum of the text around it, and if asked for, the blocks of text. The
+    row with an empty path counts the page itself. ``more`` is by how many
+    characters the text in an element exceeds the text around it."""
+    def tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out = []
+            for host, html in zip(batch["host"], batch["html"]):
+                total, size = 0, 0
+                inside: dict[int, list] = {}
+                for path, _, aside, text, around in runs(html):
+                    text = " ".join(text.split())
+                    if aside or not text:
+                        continue
+                    name = _name(path, text)
+                    total, size = total + name, size + len(text)
+                    for tag, outer, _, begin in around:
+                        if tag in _HOLDERS:
+                            held = inside.setdefault(begin, [outer, 0, 0])
+                            held[1] += name
+                            held[2] += len(text)
+                if not size:
                     continue
-                for _, outer, _, begin in around:
-                    chars[outer] += len(text)
-                    elements.add((outer, begin))
-            count.update((path, "") for path, _ in elements)
-            count.update(_blocks(r for r in runs(html) if not r[2]))
-            out += [(host, _name(*token), page, n, chars[token[0]] if not token[1] else 0, token[0] if not token[1] else None)
-                    for token, n in count.items()]
-        yield pd.DataFrame(out, columns=["host", "token", "page", "n", "chars", "path"])
+                page, often = _signed(total), Counter(outer for outer, _, _ in inside.values())
+                out.append((host, page, "", 0, 0))
+                out += [(host, page, outer, _signed(total - name), 2 * chars - size)
+                        for outer, name, chars in inside.values() if often[outer] == 1 and _may_hold_article(outer)]
+                if blocks:
+                    out += [(host, page, None, _name(*block), 0) for block in _blocks(r for r in runs(html) if not r[2])]
+            yield pd.DataFrame(out, columns=["host", "page", "path", "token", "more"])
+    return tokens
 
 
 class Template:
-    """What the pages of a host share: valid equivalence classes of tokens, nested
-    by their elements, and the slot that holds the article."""
+    """What the pages of a host share: the elements that can be the article's slot,
+    innermost first, each with the sum of the text around it, and blocks of text."""
 
     def __init__(self, tokens: list | None):
-        classes = defaultdict(list)
-        for t in tokens if tokens is not None else ():
-            classes[t["vector"]].append(t)
-        elements = {t["path"] for c in classes.values() for t in c if t["path"]}
-        # Nesting: a class is valid if the elements around its own are shared too.
-        valid = {p for p in elements if p.count("/") == 1 or p.rpartition("/")[0] in elements}
-        root = next((c for c in classes.values() if any(t["path"] == "" for t in c)), [])
-        once = {t["path"]: t["chars"] for t in root if t["path"] in valid}
-        self.fixed = {t["token"] for c in classes.values() if len(c) > 1 for t in c if t["path"] is None}
-        self.slot = ""
-        for path, chars in once.items():
-            # the innermost element that each page has once, with nearly all of the article text
-            if chars >= 0.9 * max(once.values()) and path.count("/") > self.slot.count("/"):
-                self.slot = path
+        tokens = tokens if tokens is not None else []
+        self.fixed = {t["token"] for t in tokens if t["path"] is None}
+        self.slots = sorted(((t["path"], t["token"]) for t in tokens if t["path"]), key=lambda s: (-s[0].count("/"), s))
 
 
 def main_text(html: str | None, template: Template) -> str:
-    """The blocks of the article slot, one to a line. If the page lacks the slot,
-    all blocks that are no aside."""
+    """The blocks of the article slot, one to a line. An element is the page's slot
+    only if the text around it is the template's, so no other text is lost; if
+    there is none, all blocks that are no aside are taken."""
     found = [r for r in runs(html or "") if not r[2]]
-    inside = [r for r in found if (r[0] + "/").startswith(template.slot + "/")]
-    return "\n".join(text for path, text in _blocks(inside or found) if _name(path, text) not in template.fixed)
+    for slot, around in template.slots:
+        inside, total = [], 0
+        for r in found:
+            if (r[0] + "/").startswith(slot + "/"):
+                inside.append(r)
+            elif text := " ".join(r[3].split()):
+                total += _name(r[0], text)
+        if _signed(total) == around and any(r[3].strip() for r in inside):
+            found = inside
+            break
+    blocks = _blocks(found)
+    own = [b for b in blocks if _name(*b) not in template.fixed] if template.fixed else blocks
+    return "\n".join(text for _, text in own or blocks)
 
 
 def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html", least_pages: int = 10,
-                      share: float = 0.98) -> DataFrame:
+                      share: float = 0.98, keep_shared: bool = False) -> DataFrame:
     """``pages`` with the column ``text``: the article of each page, without menus,
     headers, footers, sidebars, notices, adverts, forms and comments.
 
-    For every host, tokens (elements and blocks of text) are counted per page. Tokens
-    with the same counts on the same pages form an equivalence class; the counts
-    are compared by a hash that is summed up before the shuffle, so a host with
-    most of the pages costs no task more than others. Classes found on nearly all
-    of a host's pages, at least ``least_pages``, nest into its template. The
-    innermost shared element around the article text is the slot to extract, and
-    text that all pages share is left out.
+    The pages of a host show its template. The slot that holds the article is the
+    innermost element that stands once on nearly all pages, at least
+    ``least_pages``, with the same text around it on all of them. So the text left
+    out is the template's, and a page that has other text around the slot takes
+    the next wider element. Copies of a page count once, and pages without text
+    don't count. An element with less text than there is around it is no slot.
+
+    With ``keep_shared`` the slot's text is kept whole. Otherwise blocks of it that
+    nearly all pages have are left out, unless the page has no others.
 
     Pages of smaller hosts, or without a URL, are read by their elements alone. A
     null page has an empty text.
     """
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url_col), F.lit("")), r"^[^/]*//(?:[^/@]*@)?([^/:?#]*)", 1))
-    rows = pages.where(F.col(html_col).isNotNull()).select(
-        host.alias("host"), F.xxhash64(url_col, html_col).alias("page"), F.col(html_col).alias("html")).where("host != ''")
-    seen = rows.mapInPandas(_occurrences, "host string, token bigint, page bigint, n bigint, chars bigint, path string")
-    tokens = stored(seen.groupBy("host", "token").agg(
-        F.count(F.lit(1)).alias("pages"), F.sum(F.xxhash64("page", "n").cast("decimal(38,0)")).alias("vector"),
-        F.sum("chars").alias("chars"), F.max("path").alias("path")).where(F.col("pages") >= least_pages), "page-tokens")
-    root = _name("")
-    totals = tokens.where(F.col("token") == root).select("host", F.col("pages").alias("of"))
+    rows = pages.where(F.col(html_col).isNotNull()).select(host.alias("host"), F.col(html_col).alias("html")).where("host != ''")
+    seen = rows.mapInPandas(_tokens(not keep_shared), "host string, page bigint, path string, token bigint, more bigint").distinct()
+    tokens = stored(seen.groupBy("host", "path", "token").agg(F.count(F.lit(1)).alias("pages"), F.sum("more").alias("more"))
+                    .where((F.col("pages") >= least_pages) & (F.col("more") >= 0)), "page-tokens")
+    totals = tokens.where("path = ''").select("host", F.col("pages").alias("of"))
     templates = (tokens.join(totals, "host").where(F.col("pages") >= share * F.col("of"))
-                 .groupBy("host").agg(F.collect_list(F.struct(
-                     "token", F.col("vector").cast("string").alias("vector"), "chars", "path")).alias("_template")))
+                 .groupBy("host").agg(F.collect_list(F.struct("path", "token")).alias("_template")))
 
     @F.pandas_udf("string")
     def text(html: pd.Series, hosts: pd.Series, shared: pd.Series) -> pd.Series:
@@ -188,5 +210,5 @@ def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "h
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every page and its length in characters."""
-    return extract_main_text(read(spark, data_dir, "pages")).select(
+    return extract_main_text(read(spark, data_dir, "pages"), keep_shared=True).select(
         "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

@@ -150,6 +150,19 @@ def test_template_of_a_host(spark):
     assert (got[12].text, got[13].text) == ("alone", "")
 
 
+def texts_of(spark, htmls):
+    rows = [(i, f"http://host.example/{i}", html) for i, html in enumerate(htmls)]
+    df = spark.createDataFrame(rows, "page_id int, url string, html string")
+    return [r.text for r in pages.extract_main_text(df, keep_shared=True).orderBy("page_id").collect()]
+
+
+def test_copies_of_a_page_keep_their_text(spark):
+    page = "<body><div class=post><h1>Title</h1><p>The text</div></body>"
+    assert texts_of(spark, [page] * 12) == ["Title\nThe text"] * 12
+    dated = [f"<body><div><div class=date>{i}</div><div class=post><p>One long text that stays the same</div></div>" for i in range(12)]
+    assert texts_of(spark, dated)[5] == "5\nOne long text that stays the same"
+
+
 def test_revisits(spark):
     schema = ("record_id bigint, url string, captured_at timestamp, record_type string, status int,"
               " headers array<struct<name:string,value:string>>, body string")
