@@ -163,6 +163,15 @@ def test_copies_of_a_page_keep_their_text(spark):
     assert texts_of(spark, dated)[5] == "5\nOne long text that stays the same"
 
 
+def test_shared_headings_and_short_leads_stay(spark):
+    page = lambda i: (f"<body><div>Teaser</div><article><h1>Title {i}</h1><p class=by>By Ann<p class=lead>Lead {i}</p>"
+                      f"<div class=body><p>{f'Long text {i} ' * 50}</div></article></body>")
+    got = texts_of(spark, [page(i) for i in range(12)])
+    assert got[7].startswith("Title 7\nBy Ann\nLead 7\nLong text 7 ")
+    column = lambda i: f"<body><div>Teaser</div><article><h1>The column</h1><div class=body><p>Text {i} of it</div></article>"
+    assert texts_of(spark, [column(i) for i in range(12)])[4] == "The column\nText 4 of it"
+
+
 def test_revisits(spark):
     schema = ("record_id bigint, url string, captured_at timestamp, record_type string, status int,"
               " headers array<struct<name:string,value:string>>, body string")
