@@ -172,6 +172,14 @@ def test_shared_headings_and_short_leads_stay(spark):
     assert texts_of(spark, [column(i) for i in range(12)])[4] == "The column\nText 4 of it"
 
 
+def test_odd_pages_leave_the_slot_of_a_host(spark):
+    page = lambda i: f"<body><div class=x>Teaser</div><div class=y><h1>Title {i}</h1><p>Text {i}</div></body>"
+    odd = ["", "<body><p>Another layout", "<body><div class=x>Own words</div><div class=y>Text</div>"]
+    got = texts_of(spark, [page(i) for i in range(120)] + odd)
+    assert got[:120] == [f"Title {i}\nText {i}" for i in range(120)]
+    assert got[120:] == ["", "Another layout", "Own words\nText"]
+
+
 def test_revisits(spark):
     schema = ("record_id bigint, url string, captured_at timestamp, record_type string, status int,"
               " headers array<struct<name:string,value:string>>, body string")
