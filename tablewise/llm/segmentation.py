@@ -18,7 +18,7 @@ from tablewise.llm.common import read
 _SPACE = "▁"
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 # Line ends, and NUL, which pandas takes for the end of a string, stand alone.
-_UNIT = re.compile(f"{_SPACE}[^{_SPACE}\n\0]*|[^{_SPACE}\n\0]+|[\n\0]")
+_UNIT = re.compile(f"{_SPACE}+[^{_SPACE}\n\0]*|[^{_SPACE}\n\0]+|[\n\0]")
 _BATCH_CHARS = 1_000_000
 _NOISE = 38.0  # no Gumbel number made from 53 random bits exceeds this
 _SAMPLES = ArrayType(StructType([StructField("pieces", ArrayType(IntegerType())), StructField("log_probability", DoubleType()),
@@ -54,7 +54,7 @@ class PieceModel:
         self.single: dict[str, int] = {}
         for i in range(p.get_piece_size()):
             piece = p.id_to_piece(i)
-            if p.is_control(i) or p.is_unknown(i) or p.is_byte(i) or p.is_unused(i) or _SPACE in piece[1:]:
+            if p.is_control(i) or p.is_unknown(i) or p.is_byte(i) or p.is_unused(i) or _SPACE in piece.lstrip(_SPACE):
                 continue
             weight = -sharpness * np.log(2.0 + max(0.0, -p.get_score(i))) if p.get_score(i) > -1e8 else -sharpness * 20
             hashes = self._hashes(piece)
@@ -239,8 +239,9 @@ def sample_segmentations(model: PieceModel, texts: list[str], seeds: list[int],
     Every segmentation has its log probability plus Gumbel noise, and the k
     largest sums are the sample. A best-first search finds them: the largest sum
     below a node is itself a Gumbel number at the log of the node's mass, so it
-    can be drawn before the node is opened, and is exact as a bound. No piece
-    spans a space, so units between spaces are segmented side by side.
+    can be drawn before the node is opened, and is exact as a bound. Spaces stand
+    only at the beginning of a piece, so units of a run of spaces and the word
+    after it are segmented side by side.
     ``inclusion`` is the chance that the segmentation is in the sample, given the
     largest sum left out.
     """

@@ -140,6 +140,17 @@ def test_segmentations_are_distinct_and_decode():
     assert all(abs(first.count(p) / 5000 - c) < 0.03 for p, c in chance.items())
 
 
+def test_runs_of_spaces_are_segmented_in_all_ways():
+    model = segmentation.PieceModel(segmentation.model_file(folder=os.environ["TOKENIZER_DIR"]))
+    known = {model.processor.id_to_piece(i) for i in range(model.processor.get_piece_size())}
+    ways = lambda t: 1 if not t else sum(ways(t[n:]) for n in range(1, len(t) + 1) if t[:n] in known)
+    text = "a    b"
+    found = segmentation.sample_segmentations(model, [text], [1], 100)[0]
+    assert len({tuple(p) for p, _, _ in found}) == len(found) == ways("▁" + text.replace(" ", "▁"))
+    assert sum(np.exp(chance) for _, chance, _ in found) == pytest.approx(1)
+    assert tuple(model.processor.encode(text)) in {tuple(p) for p, _, _ in found}
+
+
 def test_template_of_a_host(spark):
     page = lambda i: (f"<html><head><title>t</title></head><body><nav><a>Home</a></nav><div class=main><h2>Title {i}</h2>"
                       f"<p>Text&nbsp;{i} &amp; <b>more</b> text<p>Shared offer</div><div class='comment-list'>nice</div>"
