@@ -66,6 +66,21 @@ def near_fingerprints(prints: DataFrame) -> DataFrame:
     return asked.join(held, same & within).select("a", "b")
 
 
+def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle: int = 3) -> DataFrame:
+    """For each row its id, fingerprint, hash of the text, group (``part``) and the
+    group's smallest id."""
+    udf = F.pandas_udf(lambda texts: pd.Series([fingerprint(t, shingle) for t in texts], dtype="int64"), "long")
+    prints = stored(docs.select(
+        F.col(id_col).alias("doc_id"), udf(F.col(text_col)).alias("print"), F.xxhash64(text_col).alias("body")), "fingerprints")
+    unique = stored(prints.groupBy("print").agg(F.min("doc_id").alias("least")), "fingerprint-groups")
+    parts = connected_components(near_fingerprints(unique), "a", "b")
+    unique = unique.join(parts, unique["print"] == parts["node"], "left").select(
+        F.col("print"), "least", F.coalesce("component", "print").alias("part"))
+    least = unique.groupBy("part").agg(F.min("least").alias("component_id"))
+    groups = stored(unique.select("print", "part").join(least, "part").select("print", "part", "component_id"), "groups")
+    return prints.join(groups, "print")
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           shingle: int = 3) -> DataFrame:
     """``(doc_id, fingerprint, component_id)``, one row for each row of ``docs``.
@@ -76,15 +91,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     null or without words have the fingerprint zero. Rows without an id are
     linked like others but name no group; a group of such rows has none.
     """
-    udf = F.pandas_udf(lambda texts: pd.Series([fingerprint(t, shingle) for t in texts], dtype="int64"), "long")
-    prints = stored(docs.select(F.col(id_col).alias("doc_id"), udf(F.col(text_col)).alias("print")), "fingerprints")
-    unique = stored(prints.groupBy("print").agg(F.min("doc_id").alias("least")), "fingerprint-groups")
-    parts = connected_components(near_fingerprints(unique), "a", "b")
-    unique = unique.join(parts, unique["print"] == parts["node"], "left").select(
-        F.col("print"), "least", F.coalesce("component", "print").alias("part"))
-    least = unique.groupBy("part").agg(F.min("least").alias("component_id"))
-    groups = stored(unique.select("print", "part").join(least, "part").select("print", "component_id"), "groups")
-    return prints.join(groups, "print").select(
+    return _grouped(docs, id_col, text_col, shingle).select(
         "doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id")
 
 
@@ -95,8 +102,11 @@ def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keep_one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with only the smallest id of each near-duplicate group, once. Rows
+    that share an id but are in different groups each count for their own. Rows
     without an id stay."""
-    groups = near_duplicate_groups(docs, id_col, text_col)
-    stays = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_stays")).distinct()
-    known = docs.where(F.col(id_col).isNotNull()).join(stays, F.col(id_col) == F.col("_stays"), "left_semi")
-    return known.dropDuplicates([id_col]).union(docs.where(F.col(id_col).isNull()))
+    stays = (_grouped(docs, id_col, text_col).where("doc_id = component_id").groupBy("part", "doc_id")
+             .agg(F.min("body").alias("_body")).select(F.col("doc_id").alias("_stays"), "_body"))
+    body = F.xxhash64(text_col)
+    known = docs.where(F.col(id_col).isNotNull()).join(stays, (F.col(id_col) == F.col("_stays")) & (body == F.col("_body")), "left_semi")
+    once = known.withColumn("_body", body).dropDuplicates([id_col, "_body"]).drop("_body")
+    return once.union(docs.where(F.col(id_col).isNull()))

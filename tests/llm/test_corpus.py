@@ -68,6 +68,13 @@ def test_one_document_of_each_group_stays(spark):
     assert {r.doc_id for r in simhash.keep_one_of_each_group(docs).collect()} == {0, 2, 3}
 
 
+def test_rows_that_share_an_id_stay_in_their_own_groups(spark):
+    one, two = (" ".join(f"{w}{i}" for i in range(50)) for w in "ab")
+    docs = table(spark, [one, two]).union(table(spark, [two, two.upper(), two])).union(table(spark, [two]))
+    got = simhash.keep_one_of_each_group(docs).collect()
+    assert sorted((r.doc_id, r.text) for r in got) == [(0, one), (0, two)]
+
+
 @pytest.mark.parametrize("chunks", [1, 6])
 def test_repeated_passages_match_brute_force(spark, chunks):
     rng = random.Random(5)
