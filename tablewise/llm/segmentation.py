@@ -11,7 +11,7 @@ import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DoubleType, IntegerType, StructField, StructType
 
 from tablewise.llm.common import read
 
@@ -23,6 +23,7 @@ _BATCH_CHARS = 1_000_000
 _NOISE = 38.0  # no Gumbel number made from 53 random bits exceeds this
 _SAMPLES = ArrayType(StructType([StructField("pieces", ArrayType(IntegerType())), StructField("log_probability", DoubleType()),
                                  StructField("inclusion", DoubleType())]))
+_VERIFIED = ArrayType(StructType([*_SAMPLES.elementType.fields, StructField("restored", BooleanType())]))
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -303,13 +304,15 @@ def _pieces(model: PieceModel, lattice: Lattice, edges: np.ndarray) -> np.ndarra
 
 
 def segment(docs: DataFrame, model: bytes, k: int = 2, id_col: str = "doc_id", text_col: str = "text",
-            seed: int = 0) -> DataFrame:
+            seed: int = 0, verify: bool = False) -> DataFrame:
     """``docs`` with the column ``samples``: up to ``k`` different segmentations of
     the whole text, each with its piece ids, log probability and chance of
     inclusion. Decoding the pieces gives the text back.
 
     Samples depend only on ``seed``, the id and the text, not on how rows are dealt
-    to tasks. A null or empty text has one segmentation without pieces.
+    to tasks. A null or empty text has one segmentation without pieces. With
+    ``verify`` the pieces are decoded at once, while they are in memory, and
+    ``restored`` tells whether they equal the text; a null text counts as empty.
     """
     def samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = PieceModel(model)
@@ -322,23 +325,32 @@ def segment(docs: DataFrame, model: bytes, k: int = 2, id_col: str = "doc_id", t
                 if chars >= _BATCH_CHARS or i + 1 == len(batch):
                     part = slice(begin, i + 1)
                     seeds = [xxhash.xxh64_intdigest(str(key), seed) for key in keys[part].to_pylist()]
-                    found = sample_segmentations(pieces, [t or "" for t in texts[part].to_pylist()], seeds, k)
+                    plain = [t or "" for t in texts[part].to_pylist()]
+                    found = sample_segmentations(pieces, plain, seeds, k)
+                    if verify:
+                        found = [[(*s, _spelled(pieces.processor, s[0]) == t) for s in x] for t, x in zip(plain, found)]
                     yield pa.RecordBatch.from_arrays([*batch.slice(begin, i + 1 - begin).columns, _arrow(found)], [*names, "samples"])
                     begin, chars = i + 1, 0
 
     kept = docs.drop("samples")
-    return kept.mapInArrow(samples, StructType([*kept.schema.fields, StructField("samples", _SAMPLES)]))
+    return kept.mapInArrow(samples, StructType([*kept.schema.fields, StructField("samples", _VERIFIED if verify else _SAMPLES)]))
 
 
 def _arrow(found: list[list[tuple]]) -> pa.Array:
     flat = [sample for samples in found for sample in samples]
     offsets = lambda sizes: np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-    pieces = pa.ListArray.from_arrays(offsets([len(p) for p, _, _ in flat]), np.concatenate([p for p, _, _ in flat]).astype(np.int32))
-    each = pa.StructArray.from_arrays([pieces, pa.array([x[1] for x in flat], pa.float64()), pa.array([x[2] for x in flat], pa.float64())],
-                                      ["pieces", "log_probability", "inclusion"])
+    pieces = pa.ListArray.from_arrays(offsets([len(x[0]) for x in flat]), np.concatenate([x[0] for x in flat]).astype(np.int32))
+    columns = [pieces, pa.array([x[1] for x in flat], pa.float64()), pa.array([x[2] for x in flat], pa.float64())]
+    if flat and len(flat[0]) > 3:
+        columns.append(pa.array([x[3] for x in flat], pa.bool_()))
+    each = pa.StructArray.from_arrays(columns, ["pieces", "log_probability", "inclusion", "restored"][:len(columns)])
     return pa.ListArray.from_arrays(offsets([len(x) for x in found]), each)
 
 
+def _spelled(processor, ids: np.ndarray) -> str:
+    return processor.decode(ids.tolist())
+
+
 def decode(pieces: DataFrame, model: bytes, column: str = "pieces") -> DataFrame:
     """``pieces`` with the column ``decoded``: the text that the piece ids spell."""
     @F.pandas_udf("string")
@@ -346,7 +358,7 @@ def decode(pieces: DataFrame, model: bytes, column: str = "pieces") -> DataFrame
         from sentencepiece import SentencePieceProcessor
 
         processor = SentencePieceProcessor(model_proto=model)
-        return pd.Series([None if x is None else processor.decode(x.tolist()) for x in ids], dtype=object)
+        return pd.Series([None if x is None else _spelled(processor, x) for x in ids], dtype=object)
 
     return pieces.withColumn("decoded", text(F.col(column)))
 
@@ -358,7 +370,8 @@ def model_file(name: str = "piece_bpe_32k.model", folder: str | None = None) ->
 
 
 def document_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Two sampled segmentations of every document, one row each."""
+    """Two sampled segmentations of every document, one row each, decoded again to
+    tell whether they give the text back."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
-    return segment(docs, model_file()).select("doc_id", F.posexplode("samples").alias("sample", "s")).select(
+    return segment(docs, model_file(), verify=True).select("doc_id", F.posexplode("samples").alias("sample", "s")).select(
         "doc_id", "sample", "s.*")

@@ -158,6 +158,17 @@ def test_runs_of_spaces_are_segmented_in_all_ways():
     assert tuple(model.processor.encode(text)) in {tuple(p) for p, _, _ in found}
 
 
+def test_decoded_pieces_equal_the_text(spark):
+    model = segmentation.model_file(folder=os.environ["TOKENIZER_DIR"])
+    texts = ["Hello   world\n\tagain ", "", "梦🙂é", " x\n\n    y"]
+    samples = segmentation.segment(table(spark, texts), model).select("text", F.explode("samples.pieces").alias("pieces"))
+    rows = segmentation.decode(samples, model).collect()
+    assert {r.text for r in rows} == set(texts) and all(r.decoded == r.text for r in rows)
+    assert segmentation.decode(samples.select(F.lit(None).cast("array<int>").alias("pieces")), model).first().decoded is None
+    found = segmentation.document_segmentations(spark, data_dir("odd")).select("restored").collect()
+    assert found and all(r.restored for r in found)
+
+
 def test_template_of_a_host(spark):
     page = lambda i: (f"<html><head><title>t</title></head><body><nav><a>Home</a></nav><div class=main><h2>Title {i}</h2>"
                       f"<p>Text&nbsp;{i} &amp; <b>more</b> text<p>Shared offer</div><div class='comment-list'>nice</div>"
