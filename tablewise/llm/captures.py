@@ -15,11 +15,16 @@ _OWN_FIELDS = ("connection", "content-encoding", "content-length", "content-rang
 
 def canonical_url(url: Column) -> Column:
     """A URL without what does not change the resource: scheme, user, ``www.``,
-    default port, fragment, last slash, case of the host, and order of the query."""
+    default port, fragment, last slash, case of the host, and order of the query.
+    Host names may stand without ``//``. What names no host, as a URN, is only
+    trimmed."""
+    trimmed = F.regexp_replace(url, r"^\s+|\s+$", "")
+    url = F.when(trimmed.rlike(r"^[^\s/?#:@]+\.[^\s/?#:@]+(:\d+)?([/?#]|$)"), F.concat(F.lit("//"), trimmed)).otherwise(url)
     parts = lambda group: F.regexp_extract(url, r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?(?:[wW]{3}\.)?([^/?#:]*)(:\d*)?([^?#]*)(\?[^#]*)?", group)
     port = F.regexp_replace(parts(2), r"^:(80|443)?$", "")
     query = F.array_join(F.array_sort(F.split(F.regexp_replace(parts(4), r"^\?", ""), "&")), "&")
-    return F.concat(F.lower(parts(1)), port, F.regexp_replace(parts(3), r"/+$", ""), F.when(query != "", F.concat(F.lit("?"), query)).otherwise(""))
+    located = F.concat(F.lower(parts(1)), port, F.regexp_replace(parts(3), r"/+$", ""), F.when(query != "", F.concat(F.lit("?"), query)).otherwise(""))
+    return F.when(url.rlike(r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//"), located).otherwise(trimmed)
 
 
 def _field(headers: str, name: str) -> Column:

@@ -222,3 +222,9 @@ def test_revisits(spark):
     assert {k: (r.outcome, r.response_id, r.body) for k, r in got.items()} == {
         2: ("resolved", 1, "first"), 4: ("mismatch", 3, None), 5: ("missing", None, None)}
     assert {h.name.lower(): h.value for h in got[2].headers} == {"etag": "W/1", "content-length": "5", "date": "2"}
+
+
+def test_urls_without_slashes_have_keys_of_their_own(spark):
+    urls = ["http://example.com/a", " Example.com/a/ ", "www.example.com:80/a#x", "example.com/b", "urn:isbn:1", " urn:isbn:2", "", None]
+    keys = spark.createDataFrame([(u,) for u in urls], "url string").select(captures.canonical_url(F.col("url"))).collect()
+    assert [k[0] for k in keys] == ["example.com/a"] * 3 + ["example.com/b", "urn:isbn:1", "urn:isbn:2", "", None]
