@@ -19,8 +19,7 @@ _SPACE = "▁"
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 # Line ends, and NUL, which pandas takes for the end of a string, stand alone.
 _UNIT = re.compile(f"{_SPACE}+[^{_SPACE}\n\0]*|[^{_SPACE}\n\0]+|[\n\0]")
-_BATCH_CHARS = 1_000_000
-_NOISE = 38.0  # no Gumbel number made from 53 random bits exceeds this
+_BATCH_CHARS = 2_000_000
 _SAMPLES = ArrayType(StructType([StructField("pieces", ArrayType(IntegerType())), StructField("log_probability", DoubleType()),
                                  StructField("inclusion", DoubleType())]))
 _VERIFIED = ArrayType(StructType([*_SAMPLES.elementType.fields, StructField("restored", BooleanType())]))
@@ -53,6 +52,9 @@ class PieceModel:
         found: dict[int, list[tuple[int, int, float]]] = {}
         self.begun: dict[int, np.ndarray] = {}  # by length, a bit for each beginning of a longer piece
         self.single: dict[str, int] = {}
+        self.spelling = np.array([bytes([self.bytes.index(i)]) if p.is_byte(i) else b"" if p.is_control(i) else
+                                  p.decode([i]).encode() if p.is_unknown(i) else p.id_to_piece(i).replace(_SPACE, " ").encode()
+                                  for i in range(p.get_piece_size())], object)
         for i in range(p.get_piece_size()):
             piece = p.id_to_piece(i)
             if p.is_control(i) or p.is_unknown(i) or p.is_byte(i) or p.is_unused(i) or _SPACE in piece.lstrip(_SPACE):
@@ -74,6 +76,11 @@ class PieceModel:
             self.tables[n] = (keys, np.array([r[1] for r in rows], np.int32), np.array([r[2] for r in rows]), table,
                               np.uint64(64 - size.bit_length() + 1))
 
+    def decode(self, ids: np.ndarray) -> str:
+        """The text that the pieces spell, without the space put before it."""
+        text = b"".join(self.spelling[ids].tolist())
+        return text[text[:1] == b" ":].decode(errors="replace")
+
     @staticmethod
     def _hashes(piece: str) -> list[int]:
         """Rolling hashes of all beginnings, the piece itself last."""
@@ -120,55 +127,62 @@ class Lattice:
         for where, length in zip(begin, size):
             if len(length) and length[0] == 1:
                 covered[where] = True
-        spelled = np.flatnonzero(~covered)  # edge -1: the character in bytes
-        begin, size = np.concatenate([*begin, spelled]), np.concatenate([*size, np.ones(len(spelled), np.int64)])
-        piece = np.concatenate([*piece, np.full(len(spelled), -1)])
-        weight = np.concatenate([*weight, np.full(len(spelled), -12.0)])
+        begin.append(np.flatnonzero(~covered))  # edge -1: the character in bytes
+        size.append(np.ones(len(begin[-1]), np.int64))
+        piece.append(np.full(len(begin[-1]), -1))
+        weight.append(np.full(len(begin[-1]), -12.0))
+        # the edges of a node stand together, in the order found; a node has one at most of each length
+        many = np.bincount(np.concatenate(begin), minlength=n)
+        first = np.concatenate([[0], np.cumsum(many)])
+        free = first[:-1].copy()
+        self.begin = np.repeat(np.arange(n, dtype=np.int32), many)
+        self.size, self.piece = np.empty((2, first[-1]), np.int32)
+        self.log_chance = np.empty(first[-1])
+        for where, length, number, value in zip(begin, size, piece, weight):
+            slot = free[where]
+            self.size[slot], self.piece[slot], self.log_chance[slot] = length, number, value
+            free[where] += 1
         # from the ends of the units backwards: the mass of all ways to finish
         mass = np.zeros(n + 1)
-        order = np.argsort(begin, kind="stable")
-        short = left[begin[order]]
-        order = order[np.argsort(short.astype(np.uint16) if n and short.max() < 65536 else short, kind="stable")]
-        begin, size, piece, weight = begin[order], size[order], piece[order], weight[order]
-        rest, firsts = left[begin], np.flatnonzero(np.diff(begin, prepend=-1))
-        levels = np.flatnonzero(np.diff(rest[firsts], prepend=-1))
-        for low, high in zip(levels, np.append(levels[1:], len(firsts))):
-            first = firsts[low:high]
-            edges = slice(first[0], firsts[high] if high < len(firsts) else len(begin))
-            value = weight[edges] + np.where(rest[edges] == size[edges], 0.0, mass[begin[edges] + size[edges]])
-            at = first - first[0]
-            many = np.diff(np.append(at, len(value)))
+        nodes = np.argsort(left.astype(np.uint16) if n and left.max() < 65536 else left, kind="stable")
+        levels = np.flatnonzero(np.diff(left[nodes], prepend=-1))
+        for low, high in zip(levels, np.append(levels[1:], n)):
+            node = nodes[low:high]
+            here = many[node]
+            at = np.cumsum(here) - here
+            edges = np.arange(here.sum()) + np.repeat(first[node] - at, here)
+            value = self.log_chance[edges]
+            if left[node[0]] > 1:
+                length = self.size[edges]
+                value += np.where(length == left[node[0]], 0.0, mass[np.repeat(node, here) + length])
             top = np.maximum.reduceat(value, at)
-            whole = top + np.log(np.add.reduceat(np.exp(value - np.repeat(top, many)), at))
-            mass[begin[first]] = whole
-            weight[edges] = value - np.repeat(whole, many)
-        order = np.argsort(begin, kind="stable")
-        self.begin, self.size, self.piece = begin[order], size[order], piece[order].astype(np.int32)
-        self.log_chance = weight[order]
-        first = np.searchsorted(begin[order], np.arange(n + 1))
-        chance = np.exp(self.log_chance)
-        total = np.concatenate([[0.0], np.cumsum(chance)])
-        self.first, self.below = first, total
-        self.left = np.append(left, 0)
+            whole = top + np.log(np.add.reduceat(np.exp(value - np.repeat(top, here)), at))
+            mass[node] = whole
+            self.log_chance[edges] = value - np.repeat(whole, here)
+        self.first, self.left = first.astype(np.int32), np.append(left, 0).astype(np.int32)
+        self.below = np.concatenate([[0.0], np.cumsum(np.exp(self.log_chance))])
         self.char = text
 
 
 def _walk(lattice: Lattice, node: np.ndarray, seed: np.ndarray, counter: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Draw pieces from each node to the end of its unit, for all side by side.
     Returns the numbers of the nodes, ascending, and the edges taken."""
-    order = np.argsort(node)  # near nodes together: the searches below then stay in cache
-    node, seed, counter = node[order], seed[order], counter[order]
     open_, taken, steps = np.arange(len(node)), [], np.zeros(len(node), np.int64)
+    at = node
     while len(open_):
-        at = node[open_]
         low, high = lattice.first[at], lattice.first[at + 1]
         u = _uniform(seed[open_], counter[open_] + len(taken))
-        edge = np.searchsorted(lattice.below, lattice.below[low] + u * (lattice.below[high] - lattice.below[low]), "right") - 1
-        edge = np.clip(edge, low, high - 1)
-        taken.append((order[open_], edge))
-        steps[order[open_]] += 1
-        node[open_] = at + lattice.size[edge]
-        open_ = open_[lattice.left[at] > lattice.size[edge]]
+        edge, aim = low, lattice.below[low] + u  # the chances of a node add up to one
+        more = np.flatnonzero(high - low > 1)
+        while len(more):  # few pieces begin at a place: going through them beats a search over all edges
+            more = more[lattice.below[edge[more] + 1] <= aim[more]]
+            edge[more] += 1
+            more = more[edge[more] + 1 < high[more]]
+        taken.append((open_, edge))
+        steps[open_] += 1
+        length = lattice.size[edge]
+        going = lattice.left[at] > length
+        open_, at = open_[going], (at + length)[going]
     place = np.cumsum(steps) - steps
     edges = np.zeros(steps.sum(), np.int64)
     for step, (of, edge) in enumerate(taken):
@@ -194,25 +208,29 @@ class _Search:
         self.open: list[tuple[float, int, int, frozenset[int]]] = []
 
 
-def _expand(lattice: Lattice, s: _Search, of: np.ndarray, edges: np.ndarray, new: int, top: float, keep: int) -> None:
-    """Add a sample whose decisions from ``new`` on are fresh, and open the nodes
-    that branch off there."""
-    total = np.cumsum(lattice.log_chance[edges])
-    s.paths.append((of, edges))
-    s.scores.append(float(total[-1]) if len(total) else 0.0)
-    seed = np.array([s.seed ^ np.uint64(len(s.paths) << 56)])
-    for at in range(new, len(edges), 512):
-        if len(s.open) > keep and total[at - 1] + _NOISE < sorted(node[0] for node in s.open)[-keep - 1]:
-            break  # whatever branches off from here on has too little mass
-        some = edges[at:at + 512]
-        chance, begin = lattice.log_chance[some], lattice.begin[some]
-        with np.errstate(divide="ignore"):
-            mass = total[at:at + 512] - chance + np.log(-np.expm1(np.minimum(chance, 0.0)))
-        mass[lattice.first[begin + 1] - lattice.first[begin] == 1] = -np.inf
-        value = _below(mass, top, _uniform(seed, np.arange(at, at + len(some)) + 1))
-        best = np.argpartition(-value, keep)[:keep + 1] if len(value) > keep + 1 else np.arange(len(value))
-        s.open += [(float(value[i]), len(s.paths) - 1, int(i) + at, frozenset([int(some[i])]))
-                   for i in best if value[i] > -np.inf]
+def _open(lattice: Lattice, jobs: list[tuple], cuts: np.ndarray, units: np.ndarray, edges: np.ndarray, keep: int) -> None:
+    """Add a sample to each search, and open its ``keep`` + 1 best nodes that branch
+    off where the decisions are fresh. A job is (search, bound, units and edges of
+    the decisions before); ``cuts`` divides the fresh ones among the jobs."""
+    sizes = np.diff(cuts)
+    searches, tops, owners, old = zip(*jobs)
+    before = np.array([lattice.log_chance[taken].sum() for taken in old])
+    chance, begin = lattice.log_chance[edges], lattice.begin[edges]
+    running = np.concatenate([[0.0], np.cumsum(chance)])
+    total = running[1:] - np.repeat(running[cuts[:-1]] - before, sizes)
+    with np.errstate(divide="ignore"):
+        mass = total - chance + np.log(-np.expm1(np.minimum(chance, 0.0)))
+    mass[lattice.first[begin + 1] - lattice.first[begin] == 1] = -np.inf
+    place = np.arange(len(edges)) - np.repeat(cuts[:-1] - np.array([len(taken) for taken in old]), sizes)
+    seeds = np.array([s.seed ^ np.uint64((len(s.paths) + 1) << 56) for s in searches])
+    value = _below(mass, np.repeat(tops, sizes), _uniform(np.repeat(seeds, sizes), place + 1))
+    for s, of, taken, low, high, start in zip(searches, owners, old, cuts[:-1].tolist(), cuts[1:].tolist(), before.tolist()):
+        some = value[low:high]
+        s.paths.append((np.concatenate([of, units[low:high]]), np.concatenate([taken, edges[low:high]])))
+        s.scores.append(float(total[high - 1]) if high > low else start)
+        best = np.argpartition(-some, keep)[:keep + 1] if len(some) > keep + 1 else np.arange(len(some))
+        s.open += [(float(some[i]), len(s.paths) - 1, int(i) + len(taken), frozenset([int(edges[low + i])]))
+                   for i in best if some[i] > -np.inf]
 
 
 def _branch(lattice: Lattice, s: _Search) -> tuple[float, np.ndarray, np.ndarray, int]:
@@ -280,9 +298,7 @@ def sample_segmentations(model: PieceModel, texts: list[str], seeds: list[int],
         first = np.concatenate([n - job[0].units.start for n, job in zip(numbers, jobs)])
         of, edges = _walk(lattice, np.concatenate(nodes), np.concatenate(owners), first << 24)
         cuts = np.searchsorted(of, np.cumsum([0, *map(len, nodes)]))
-        for (s, top, old, taken), low, high in zip(jobs, cuts[:-1], cuts[1:]):
-            _expand(lattice, s, np.concatenate([old, number[of[low:high]]]),
-                    np.concatenate([taken, edges[low:high]]).astype(np.int64), len(taken), top, k)
+        _open(lattice, jobs, cuts, number[of], edges, k)
     out = []
     for s in searches:
         bar = max(s.open)[0] if s.open else -np.inf
@@ -307,7 +323,8 @@ def segment(docs: DataFrame, model: bytes, k: int = 2, id_col: str = "doc_id", t
             seed: int = 0, verify: bool = False) -> DataFrame:
     """``docs`` with the column ``samples``: up to ``k`` different segmentations of
     the whole text, each with its piece ids, log probability and chance of
-    inclusion. Decoding the pieces gives the text back.
+    inclusion. Decoding the pieces gives the text back, with a space for each
+    character U+2581, which the pieces use for spaces.
 
     Samples depend only on ``seed``, the id and the text, not on how rows are dealt
     to tasks. A null or empty text has one segmentation without pieces. With
@@ -328,7 +345,7 @@ def segment(docs: DataFrame, model: bytes, k: int = 2, id_col: str = "doc_id", t
                     plain = [t or "" for t in texts[part].to_pylist()]
                     found = sample_segmentations(pieces, plain, seeds, k)
                     if verify:
-                        found = [[(*s, _spelled(pieces.processor, s[0]) == t) for s in x] for t, x in zip(plain, found)]
+                        found = [[(*s, pieces.decode(s[0]) == t) for s in x] for t, x in zip(plain, found)]
                     yield pa.RecordBatch.from_arrays([*batch.slice(begin, i + 1 - begin).columns, _arrow(found)], [*names, "samples"])
                     begin, chars = i + 1, 0
 

@@ -169,6 +169,13 @@ def test_decoded_pieces_equal_the_text(spark):
     assert found and all(r.restored for r in found)
 
 
+def test_pieces_decode_as_in_the_library():
+    model = segmentation.PieceModel(segmentation.model_file())
+    for text in ["", " ", "Two  words", "  é\n\t中 \U0001f600 ", "x" * 5000, "a\0b", "<s> </s> <unk>"]:
+        ids = np.array(model.processor.encode(text), np.int64)
+        assert model.decode(ids) == model.processor.decode(ids.tolist()) == text
+
+
 def test_template_of_a_host(spark):
     page = lambda i: (f"<html><head><title>t</title></head><body><nav><a>Home</a></nav><div class=main><h2>Title {i}</h2>"
                       f"<p>Text&nbsp;{i} &amp; <b>more</b> text<p>Shared offer</div><div class='comment-list'>nice</div>"
