@@ -55,17 +55,20 @@ def delete_first(df: DataFrame, predicate: Column, id_col: str) -> DataFrame:
     return df.join(F.broadcast(target), id_col, "left_anti")
 
 
-def insert_ignore(target: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows of ``new`` whose keys are not in ``target`` (stored rows win).
-    ``new`` must already be unique on ``keys``. Appending the result is
-    idempotent: a second run finds every key and adds nothing."""
-    return new.join(target.select(*keys), list(keys), "left_anti")
-
-
-def upsert(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """INSERT OR REPLACE: incoming rows replace stored rows with their key
-    whole; others are kept."""
-    return old.join(new.select(*keys), list(keys), "left_anti").unionByName(new)
+def upsert(old: DataFrame, new: DataFrame, keys: Sequence[str], change: str = "change") -> DataFrame:
+    """INSERT OR REPLACE: rows of ``new`` replace stored rows with their key whole,
+    NULLs included; the others are kept. ``change`` tells what became of each row:
+    replaced, inserted or kept.
+
+    Both sides are unique on ``keys``, and NULL keys are equal. One aggregate over
+    both sides decides, so each side is shuffled once and no key can pile up.
+    """
+    both = old.withColumn("_new", F.lit(0)).unionByName(new.select(*old.columns).withColumn("_new", F.lit(1)))
+    others = [c for c in old.columns if c not in keys]
+    merged = both.groupBy(*keys).agg(
+        F.max_by(F.struct(F.lit(0), *others), "_new").alias("_row"), F.min("_new").alias("_min"), F.max("_new").alias("_max"))
+    fate = F.when(F.col("_max") == 0, "kept").when(F.col("_min") == 1, "inserted").otherwise("replaced")
+    return merged.select(*[c if c in keys else F.col("_row")[c].alias(c) for c in old.columns], fate.alias(change))
 
 
 def apply_defaults(df: DataFrame, defaults: Mapping[str, Column]) -> DataFrame:

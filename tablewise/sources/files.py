@@ -31,14 +31,21 @@ def write_csv(df: DataFrame, path: str) -> str:
 
 
 def read_json_records(spark: SparkSession, path: str, record_schema: StructType,
-                      field: str = "results") -> DataFrame:
-    """One row per element of the ``field`` array of JSON envelopes.
+                      field: str = "results") -> tuple[DataFrame, DataFrame]:
+    """The elements of the ``field`` array of JSON envelopes, one file each, and
+    the files that could not be read: ``(file, content)``.
 
-    A file whose envelope lacks the array contributes no rows.
+    A file that isn't JSON, or holds a value of another type than the schema
+    says, is set aside whole and stops nothing. An envelope without the array, or
+    with an empty one, has no records.
     """
-    envelope = StructType().add(field, f"array<{record_schema.simpleString()}>")
-    raw = spark.read.schema(envelope).option("multiLine", True).json(path)
-    return raw.select(F.inline(F.col(field)))
+    schema = StructType().add(field, f"array<{record_schema.simpleString()}>").add("_unreadable", "string")
+    raw = (spark.read.schema(schema).option("multiLine", True)
+           .option("columnNameOfCorruptRecord", "_unreadable").json(path))
+    records = raw.where(F.col("_unreadable").isNull()).select(F.inline(F.col(field)))
+    unreadable = raw.where(F.col("_unreadable").isNotNull()).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_unreadable").alias("content"), F.size(field).alias("_n")).drop("_n")
+    return records, unreadable
 
 
 def read_table_or_empty(spark: SparkSession, path: str,

@@ -2,8 +2,9 @@
 
 ``stream_ingest`` runs the same load as the batch job on every micro-batch
 (``foreachBatch``), keeping its progress in a checkpoint so that a stop and
-restart resumes where it left off. The stored users table is the state of
-seen keys: a replayed micro-batch finds its emails stored and adds nothing.
+restart resumes where it left off. A micro-batch's number is the number of its
+load run: one that stopped halfway is loaded anew, and a replay of a complete
+one is skipped, so the users, audit and control tables always agree.
 
 ``stream_dedup`` keeps seen keys in Spark's state store instead
 (``dropDuplicates`` without a watermark, so keys never expire) and appends
@@ -12,13 +13,11 @@ each new email once to a file sink, exactly once across restarts.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewise.operators.etl import USERS_SCHEMA
-from tablewise.plans.users import load_run
+from tablewise.plans.users import load_run, loaded_table
 from tablewise.session import new_folder
 from tablewise.sources.tables import SCHEMAS, table_path
 
@@ -44,7 +43,7 @@ def stream_ingest(spark: SparkSession, source: DataFrame, root: str,
     query processes what has arrived and stops; otherwise it polls every
     ``processing_time``. Returns the started query."""
     def each(batch: DataFrame, epoch_id: int) -> None:
-        load_run(batch, root, loaded_at=dt.datetime.now(dt.timezone.utc))
+        load_run(batch, root, run=epoch_id)
 
     writer = source.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else \
@@ -60,7 +59,7 @@ def user_feed_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     for _ in range(2):
         src = stream_source(spark, table_path(data_dir, "user_feed"), SCHEMAS["user_feed"])
         stream_ingest(spark, src, root, ck).awaitTermination()
-    return spark.read.schema(USERS_SCHEMA).parquet(f"{root}/users")
+    return loaded_table(spark, root, "users", USERS_SCHEMA)
 
 
 def stream_dedup(source: DataFrame, keys: list[str], sink: str, checkpoint_dir: str):

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from tablewise.operators import etl as E
 from tablewise.plans import users as u
 from tablewise.streaming import users as su
-from tablewise.sources.tables import read_table
+from tablewise.operators.mutate import upsert
+from tablewise.sources.tables import SCHEMAS, read_table
 from sql_compare import assert_same
 
 
@@ -20,6 +21,7 @@ def test_matches_sql(spark, request, folder):
     assert_same(u.user_feed_incremental_load(spark, d).drop("loaded_at"),
                 u.USER_FEED_INCREMENTAL_LOAD_USERS_SQL, d)
     assert_same(u.latest_user_records(spark, d), u.LATEST_USER_RECORDS_SQL, d)
+    assert_same(u.merge_user_updates(spark, d), u.MERGE_USER_UPDATES_SQL, d)
 
 
 def test_batch_by_batch_equals_bulk_and_rerun_adds_nothing(spark, odd, tmp_path):
@@ -29,12 +31,12 @@ def test_batch_by_batch_equals_bulk_and_rerun_adds_nothing(spark, odd, tmp_path)
     for lo in range(0, len(batches), max(1, len(batches) // 4)):
         chunk = batches[lo: lo + max(1, len(batches) // 4)]
         u.load_run(feed.where(F.col("batch_id").isin(chunk)), root)
-    stepwise = spark.read.parquet(f"{root}/users").drop("loaded_at")
+    stepwise = u.loaded_table(spark, root, "users", E.USERS_SCHEMA).drop("loaded_at")
     bulk = u.user_feed_incremental_load(spark, odd).drop("loaded_at")
     assert stepwise.exceptAll(bulk).count() == 0 and bulk.exceptAll(stepwise).count() == 0
     u.load_run(feed, root)
-    assert spark.read.parquet(f"{root}/users").count() == bulk.count()
-    audit = spark.read.parquet(f"{root}/audit").toPandas()
+    assert u.loaded_table(spark, root, "users", E.USERS_SCHEMA).count() == bulk.count()
+    audit = u.loaded_table(spark, root, "audit", E.AUDIT_SCHEMA).toPandas()
     assert (audit.fetched == audit.missing_key + audit.already_loaded + audit["duplicated"]
             + audit.inserted).all()
 
@@ -74,7 +76,7 @@ def test_stream_matches_batch_across_restarts(spark, odd, tmp_path):
         feed.where(F.col("batch_id").isin(batches[i:i + step])).write.mode("append").parquet(landing)
         src = su.stream_source(spark, landing, SCHEMAS["user_feed"], max_files_per_trigger=1)
         su.stream_ingest(spark, src, root, ck).awaitTermination()
-    streamed = spark.read.parquet(f"{root}/users").drop("loaded_at")
+    streamed = u.loaded_table(spark, root, "users", E.USERS_SCHEMA).drop("loaded_at")
     bulk = u.user_feed_incremental_load(spark, odd).drop("loaded_at")
     assert streamed.exceptAll(bulk).count() == 0 and bulk.exceptAll(streamed).count() == 0
 
@@ -88,3 +90,52 @@ def test_stream_dedup(spark, odd):
     ing = su.user_feed_stream_ingest(spark, odd).drop("loaded_at")
     bulk = u.user_feed_incremental_load(spark, odd).drop("loaded_at")
     assert ing.exceptAll(bulk).count() == 0 and bulk.exceptAll(ing).count() == 0
+
+
+def tables(spark, root):
+    return [sorted(df.collect(), key=str) for df in (
+        u.loaded_table(spark, root, "users", E.USERS_SCHEMA).drop("loaded_at"),
+        u.loaded_table(spark, root, "audit", E.AUDIT_SCHEMA), u.control_state(spark, root))]
+
+
+@pytest.mark.parametrize("stop", range(4))
+def test_stops_between_writes_leave_all_tables_right(spark, odd, tmp_path, monkeypatch, stop):
+    """The stream stops before its first, second, ... write, and starts again."""
+    feed, landing = read_table(spark, odd, "user_feed"), str(tmp_path / "landing")
+    middle = feed.agg(F.expr("percentile_approx(batch_id, 0.5)")).first()[0]
+    root, ck = str(tmp_path / "stopped"), str(tmp_path / "ck")
+    write, left = u.append_rows, []
+
+    def failing(df, path):
+        if left:
+            if left[0] == 0:
+                left.clear()
+                raise RuntimeError("stopped by the test")
+            left[0] -= 1
+        write(df, path)
+
+    monkeypatch.setattr(u, "append_rows", failing)
+    for part in (feed.where(F.col("batch_id") <= middle), feed.where(F.col("batch_id") > middle)):
+        part.coalesce(1).write.mode("append").parquet(landing)
+        stream = lambda: su.stream_ingest(spark, su.stream_source(spark, landing, SCHEMAS["user_feed"]), root, ck).awaitTermination()
+        left.append(stop)
+        with pytest.raises(Exception, match="stopped by the test"):
+            stream()
+        stream()
+    whole = str(tmp_path / "whole")
+    u.load_run(feed, whole)
+    assert tables(spark, root) == tables(spark, whole)
+    u.load_run(feed, root, run=1)
+    assert tables(spark, root) == tables(spark, whole)
+
+
+def test_merging_again_changes_nothing(spark):
+    # made-up rows for the test
+    old = spark.createDataFrame([("a", 1, "x"), ("b", 2, None), (None, 3, "z")], "email string, seq int, name string")
+    new = spark.createDataFrame([("x", "b", 5), (None, "a", 6), ("n", None, 7), ("w", "", 8)], "name string, email string, seq int")
+    once = upsert(old, new, ["email"])
+    assert {tuple(r) for r in once.collect()} == {
+        ("a", 6, None, "replaced"), ("b", 5, "x", "replaced"), (None, 7, "n", "replaced"), ("", 8, "w", "inserted")}
+    again = upsert(once.drop("change"), new, ["email"])
+    assert {r[:3] for r in again.collect()} == {r[:3] for r in once.collect()}
+    assert {r.change for r in upsert(old, new.limit(0), ["email"]).collect()} == {"kept"}
