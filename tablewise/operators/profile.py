@@ -14,7 +14,7 @@ from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
+from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
 
 from tablewise.functions.columns import nan_to_null
 from tablewise.functions.distributions import normal_ppf
@@ -57,6 +57,44 @@ def profile_table(df: DataFrame) -> DataFrame:
                .withColumn("column_count", F.lit(len(df.columns))))
 
 
+def columns_of_kind(df: DataFrame) -> dict[str, str]:
+    """Each column's kind by its type: numeric, text or other."""
+    kind = lambda t: "numeric" if isinstance(t, NumericType) else "text" if isinstance(t, StringType) else "other"
+    return {f.name: kind(f.dataType) for f in df.schema.fields}
+
+
+def profile_by_type(df: DataFrame) -> DataFrame:
+    """One row per column, whatever the table: present values (neither NULL nor
+    NaN) and their exact number of different values; mean, sample deviation and range
+    of numeric columns; the most frequent value of text columns, ties to the smallest.
+
+    Moments take one aggregate over the rows. Different values are counted where
+    the rows lie, as (column, value) pairs of all columns at once, so a value that
+    fills a column is one row in the shuffle.
+    """
+    kinds, dbl = columns_of_kind(df), double_columns(df)
+    quoted = {c: F.col("`" + c.replace("`", "``") + "`") for c in kinds}
+    value = {c: nan_to_null(q) if c in dbl else q for c, q in quoted.items()}
+    number = {c: value[c].cast("double") if k == "numeric" else F.lit(None).cast("double") for c, k in kinds.items()}
+    cells = [F.struct(F.lit(c).alias("column_name"), F.lit(kinds[c]).alias("kind"), F.count(value[c]).alias("present"),
+                      F.avg(number[c]).alias("mean"), F.stddev_samp(number[c]).alias("std"),
+                      F.min(number[c]).alias("min_value"), F.max(number[c]).alias("max_value")) for c in kinds]
+    moments = (df.agg(F.count(F.lit(1)).alias("row_count"), F.array(*cells).alias("cells"))
+               .select("row_count", F.inline("cells")))
+    same = lambda c: F.when(value[c] == 0, F.lit("0")).otherwise(value[c].cast("string")) if c in dbl else value[c].cast("string")
+    pairs = [F.struct(F.lit(c).alias("column_name"), same(c).alias("value")) for c, k in kinds.items() if k != "other"]
+    if not pairs:
+        pairs = [F.struct(F.lit("").alias("column_name"), F.lit(None).cast("string").alias("value"))]
+    counted = df.select(F.inline(F.array(*pairs))).where(F.col("value").isNotNull()).groupBy("column_name", "value").count()
+    top = F.min(F.struct((-F.col("count")).alias("n"), "value"))
+    values = counted.groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_values"), top.alias("top"))
+    text = lambda c: F.when(F.col("kind") == "text", c)
+    return moments.join(values, "column_name", "left").select(
+        "column_name", "kind", "row_count", "present",
+        F.when(F.col("kind") != "other", F.coalesce("distinct_values", F.lit(0))).alias("distinct_values"),
+        "mean", "std", "min_value", "max_value", text(F.col("top.value")).alias("top_value"), text(-F.col("top.n")).alias("top_count"))
+
+
 def missing_counts(df: DataFrame) -> DataFrame:
     """Missing values (NULL, or NaN in floating columns) per column."""
     dbl = double_columns(df)

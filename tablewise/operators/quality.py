@@ -95,6 +95,18 @@ def linked_accounts(ids: DataFrame, edges: DataFrame, id_col: str) -> DataFrame:
                .select(id_col, F.coalesce("component", id_col).alias("label")))
 
 
+def golden_records(accounts: DataFrame, group: str, id_col: str, updated: str, fields: list[str]) -> DataFrame:
+    """One record per ``group`` of accounts: each field is taken from the account
+    updated last (ties to the greater id) among those that have a value there, so a
+    record may combine several accounts. NULL, and text of white space only, are no
+    value. ``accounts`` is the size of the group, which is combined map-side."""
+    text = {f.name for f in accounts.schema.fields if f.dataType.simpleString() == "string"}
+    newest = F.struct(updated, id_col)
+    known = lambda c: F.col(c).rlike(r"\S") if c in text else F.col(c).isNotNull()
+    return accounts.groupBy(group).agg(
+        F.count(F.lit(1)).alias("accounts"), *[F.max_by(c, F.when(known(c), newest)).alias(c) for c in fields])
+
+
 def pseudonym(c: Column, key: str) -> Column:
     """One-way keyed token: SHA-256 over the secret key and the value. Equal
     inputs give equal tokens; NULL stays NULL."""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tablewise.operators import quality as Q
 from tablewise.operators.lake import visible_objects
 from tablewise.operators.mutate import remap_keys
-from tablewise.session import new_folder
+from tablewise.session import checkpoint, new_folder
 from tablewise.sources.files import write_snapshot
 from tablewise.sources.tables import read_table
 
@@ -120,6 +120,17 @@ def identity_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_snapshot(crosswalk(spark, data_dir), new_folder(spark, "identity_crosswalk"))
 
 
+def customer_golden_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One record per person over the accounts of all source systems. Written as a
+    table, with the accounts of people who have several beside it for review."""
+    root, shoppers = new_folder(spark, "golden_customers"), read_table(spark, data_dir, "shoppers")
+    people = crosswalk(spark, data_dir).select("customer_id", "canonical_id", "group_size")
+    accounts = checkpoint(shoppers.join(people, "customer_id"))
+    write_snapshot(accounts.where("group_size > 1"), f"{root}/review")
+    fields = ["name", "email", "phone", "id_document", "birth_date", "address"]
+    return write_snapshot(Q.golden_records(accounts, "canonical_id", "customer_id", "updated_at", fields), f"{root}/customers")
+
+
 def rekey_orders_to_canonical(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders re-keyed to their canonical customer, as a new snapshot."""
     cw = crosswalk(spark, data_dir).select("customer_id", "canonical_id")
