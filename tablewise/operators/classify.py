@@ -14,11 +14,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewise.operators.ordering import cumulative
-from tablewise.session import checkpoint
+from tablewise.operators.ordering import cumulative, row_numbers
+from tablewise.session import checkpoint, new_folder
+from tablewise.sources.files import write_snapshot
 
 UNSEEN = 1e-6
-MAX_PARAMETERS = 200_000
 
 
 def encode_categories(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -27,30 +27,18 @@ def encode_categories(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
                       for c in columns])
     values = df.select(F.inline(pairs)).where(F.col("value").isNotNull()).distinct()
-    w = Window.partitionBy("column_name").orderBy("value")
-    return values.withColumn("code", (F.row_number().over(w) - 1).cast("int"))
-
-
-def _collect_bounded(df: DataFrame, what: str) -> list:
-    rows = df.limit(MAX_PARAMETERS + 1).collect()
-    if len(rows) > MAX_PARAMETERS:
-        raise ValueError(f"{what} has more than {MAX_PARAMETERS} entries")
-    return rows
+    return row_numbers(values, ["value"], "code", by=["column_name"], start=0).withColumn("code", F.col("code").cast("int"))
 
 
 def apply_codes(df: DataFrame, codes: DataFrame, columns: Sequence[str],
                 suffix: str = "_code") -> DataFrame:
     """Replace category values by their codes (-1 for NULL or unknown)."""
-    rows = _collect_bounded(codes, "category code table")
-    by_col: dict[str, dict] = {}
-    for r in rows:
-        by_col.setdefault(r["column_name"], {})[r["value"]] = r["code"]
+    codes = write_snapshot(codes, new_folder(df.sparkSession, "category_codes"))
     out = df
     for c in columns:
-        m = by_col.get(c, {})
-        lookup = F.create_map(*[x for k, v in m.items() for x in (F.lit(k), F.lit(v))]) \
-            if m else F.create_map().cast("map<string,int>")
-        out = out.withColumn(c + suffix, F.coalesce(lookup[F.col(c).cast("string")], F.lit(-1)))
+        mine = codes.where(F.col("column_name") == c).select(F.col("value").alias("_value"), F.col("code").alias("_code"))
+        out = (out.join(mine, out[c].cast("string") == mine["_value"], "left")
+                  .withColumn(c + suffix, F.coalesce("_code", F.lit(-1))).drop("_value", "_code"))
     return out
 
 
@@ -91,10 +79,6 @@ def naive_bayes_fit(train: DataFrame, label: str, categorical: Sequence[str],
     return priors.unionByName(cat).unionByName(gauss)
 
 
-def _log_or_none(x: float) -> float | None:
-    return math.log(x) if x > 0 else None
-
-
 def naive_bayes_predict(df: DataFrame, model: DataFrame, categorical: Sequence[str],
                         numeric: Sequence[str], threshold: float = 0.5) -> DataFrame:
     """Adds ``p_churn`` (posterior of class 1) and ``predicted``.
@@ -103,44 +87,35 @@ def naive_bayes_predict(df: DataFrame, model: DataFrame, categorical: Sequence[s
     logs. A value unseen in training scores UNSEEN in both classes; a value
     seen in one class only scores 0 in the other. Both scores 0 gives NULL.
     """
-    rows = _collect_bounded(model, "naive Bayes parameter table")
-    prior = {r["class"]: r["prior"] for r in rows if r["kind"] == "prior"}
-    lik: dict[tuple, dict] = {}
-    gauss: dict[tuple, tuple] = {}
-    for r in rows:
-        if r["kind"] == "categorical":
-            lik.setdefault((r["feature"], r["class"]), {})[r["value"]] = r["likelihood"]
-        elif r["kind"] == "numeric":
-            gauss[(r["feature"], r["class"])] = (r["mean"], r["std"])
-    logs: dict[int, Column] = {}
-    zero: dict[int, Column] = {}
-    for c in (0, 1):
-        lp = _log_or_none(prior.get(c, 0.0))
-        total = F.lit(lp if lp is not None else 0.0)
-        z = F.lit(lp is None)
-        for f in categorical:
-            mine, other = lik.get((f, c), {}), lik.get((f, 1 - c), {})
-            m_mine = F.create_map(*[x for k, v in mine.items() for x in (F.lit(k), F.lit(math.log(v)))]) \
-                if mine else F.create_map().cast("map<string,double>")
-            m_other = F.create_map(*[x for k in other for x in (F.lit(k), F.lit(True))]) \
-                if other else F.create_map().cast("map<string,boolean>")
-            v = F.col(f).cast("string")
-            seen_other = F.coalesce(m_other[v], F.lit(False))
-            term = F.coalesce(m_mine[v], F.when(~seen_other, F.lit(math.log(UNSEEN))))
-            z = z | term.isNull()
-            total = total + F.coalesce(term, F.lit(0.0))
-        for f in numeric:
+    small = model.where(F.col("kind") != "categorical").collect()  # a row per class and numeric feature
+    prior = {r["class"]: r["prior"] for r in small if r["kind"] == "prior"}
+    gauss = {(r["feature"], r["class"]): (r["mean"], r["std"]) for r in small if r["kind"] == "numeric"}
+    chance = lambda c: F.max(F.when(F.col("class") == c, F.col("likelihood"))).alias(f"_chance{c}")
+    chances = model.where(F.col("kind") == "categorical").groupBy("feature", "value").agg(chance(0), chance(1))
+    chances = write_snapshot(chances, new_folder(df.sparkSession, "likelihoods"))
+    logs = {c: F.lit(math.log(prior[c]) if prior.get(c) else 0.0) for c in (0, 1)}
+    zero = {c: F.lit(not prior.get(c)) for c in (0, 1)}
+    found = df
+    for i, f in enumerate(categorical):
+        mine = chances.where(F.col("feature") == f).select(
+            F.col("value").alias(f"_value{i}"), F.col("_chance0").alias(f"_{i}_0"), F.col("_chance1").alias(f"_{i}_1"))
+        found = found.join(mine, df[f].cast("string") == mine[f"_value{i}"], "left")
+        for c in (0, 1):
+            own, other = F.col(f"_{i}_{c}"), F.col(f"_{i}_{1 - c}")
+            zero[c] = zero[c] | (own.isNull() & other.isNotNull())
+            logs[c] = logs[c] + F.coalesce(F.log(own), F.lit(math.log(UNSEEN)))
+    for f in numeric:
+        for c in (0, 1):
             mean, std = gauss.get((f, c), (None, None))
             if mean is None or not std:
-                z = F.lit(True)
+                zero[c] = F.lit(True)
                 continue
             x = F.col(f).cast("double")
-            total = total - 0.5 * ((x - mean) / std) ** 2 - math.log(std * math.sqrt(2 * math.pi))
-        logs[c], zero[c] = total, z
+            logs[c] = logs[c] - 0.5 * ((x - mean) / std) ** 2 - math.log(std * math.sqrt(2 * math.pi))
     p = (F.when(zero[0] & zero[1], None)
           .when(zero[0], F.lit(1.0)).when(zero[1], F.lit(0.0))
           .otherwise(1.0 / (1.0 + F.exp(logs[0] - logs[1]))))
-    out = df.withColumn("p_churn", p)
+    out = found.select(*[df[c] for c in df.columns if c != "p_churn"], p.alias("p_churn"))
     return out.withColumn("predicted", F.when(F.col("p_churn") > threshold, 1).otherwise(0))
 
 
@@ -200,8 +175,8 @@ def score_counts(df: DataFrame, actual: str, score: str) -> DataFrame:
 
 def roc_curve(df: DataFrame, actual: str, score: str) -> DataFrame:
     """False and true positive rates at each distinct score, descending,
-    after a start row at +infinity with (0, 0). Running sums use bucketed
-    windows, not one global partition."""
+    after a start row at +infinity with (0, 0). Running sums are taken
+    per range of scores, not in one global partition."""
     counts = checkpoint(score_counts(df, actual, score))  # read several times below
     tot = counts.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N")).first()
     P, N = int(tot["P"] or 0), int(tot["N"] or 0)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewise.operators.ordering import rank_in_groups
+from tablewise.operators.ordering import row_numbers
 
 NEWEST = ["version_id", "size", "last_modified", "is_delete_marker", "metadata"]
 
@@ -28,13 +28,13 @@ def visible_objects(objects: DataFrame) -> DataFrame:
 
 def resolve_versions(objects: DataFrame) -> DataFrame:
     """version_rank (1 = newest), status and key_hidden for every version."""
-    ranked = rank_in_groups(objects, ["key"], "last_modified", "version_id",
-                            name="version_rank")
+    ranked = row_numbers(objects.select("version_id", "key", "last_modified", "is_delete_marker"),
+                         ["last_modified", "version_id"], "version_rank", by=["key"], descending=True)
     hidden = (newest_versions(objects).select("key", F.col("is_delete_marker").alias("key_hidden")))
     status = (F.when(F.col("is_delete_marker"), "delete_marker")
                .when(F.col("version_rank") == 1, "current").otherwise("noncurrent"))
     return (ranked.join(hidden, "key")
-                  .select("version_id", "key", "version_rank", status.alias("status"),
+                  .select("version_id", "key", F.col("version_rank").cast("int"), status.alias("status"),
                           "key_hidden"))
 
 

@@ -1,19 +1,17 @@
 """Global order without a single partition.
 
 Spark ranks and running sums over a whole table (a window with no
-``partitionBy``) pull every row into one task. The helpers here split the
-order into value ranges ("buckets") whose bounds come from approximate
-quantiles, run the window inside each bucket in parallel, and add the totals
-of the earlier buckets, a table with one row per bucket. Values are counted
-per bucket before any window runs, so one value that fills a third of the
-table becomes a single row, not a third of the table in one task.
+``partitionBy``) pull every row into one task. Here the rows are sorted over the
+cluster instead: ``repartitionByRange`` deals them into ranges whose number follows
+the data, the window runs inside each range in parallel, and the totals of the
+earlier ranges, one row each, are added.
 
-Only bucket bounds (their number is fixed by the shuffle width, never by
-the data) reach the driver. Grouped variants join a per-group bounds table
-that is broadcast only after its size is counted.
+Values are counted before they are ordered, so one value that fills a third of
+the table becomes a single row. No bounds, values or totals reach the driver, and
+every size takes the same path.
 
-Used for exact interpolated quantiles, running sums (ROC curves, Q-Q ranks)
-and surrogate keys.
+Used for exact interpolated quantiles, running sums (ROC curves, Q-Q ranks),
+category codes, version ranks and surrogate keys.
 """
 
 from __future__ import annotations
@@ -23,162 +21,61 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_BUCKETS = 1024
+from tablewise.session import checkpoint
 
 
-def default_buckets(df: DataFrame) -> int:
-    """Buckets scale with the cluster's shuffle width, so each stays small."""
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(16, min(MAX_BUCKETS, 2 * parts))
-
-
-def checked_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Broadcast ``df`` only after counting that it holds at most ``max_rows``
-    rows; beyond that it is joined by shuffle like any other side."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-MAX_LITERAL_VALUES = 100_000
-
-
-def _group_key(by: Sequence[str]) -> Column:
-    """Text key of a group (NULL-safe) for literal lookup maps."""
-    return F.concat_ws("\u0001", *[F.coalesce(F.col(k).cast("string"), F.lit("\u0000"))
-                                   for k in by])
-
-
-def _literal_map(rows: list, value_type: str) -> Column:
-    if not rows:
-        return F.create_map().cast(f"map<string,{value_type}>")
-    return F.create_map(*[x for k, v in rows for x in (F.lit(k), F.lit(v))]) \
-        .cast(f"map<string,{value_type}>")
-
-
-def _small_lookup(table: DataFrame, by: Sequence[str], value: Column, value_type: str,
-                  width: int) -> Column | None:
-    """Collect a per-group table into a literal map (group key -> value) when
-    it holds at most MAX_LITERAL_VALUES numbers; None when it is larger."""
-    limit = max(1, MAX_LITERAL_VALUES // max(1, width))
-    rows = table.select(_group_key(by).alias("k"), value.alias("v")).limit(limit + 1).collect()
-    if len(rows) > limit:
-        return None
-    return _literal_map([(r["k"], r["v"]) for r in rows], value_type)
-
-
-def _bucket_of(x: Column, bounds: Column) -> Column:
-    """Index of the value range of ``x``: the number of bounds below it."""
-    return F.size(F.filter(bounds, lambda b: b < x))
-
-
-def _bucketed(df: DataFrame, order: str, by: Sequence[str], buckets: int) -> DataFrame:
-    """Attach ``_b``, the value range of ``order`` (double) per group."""
-    inner = [i / buckets for i in range(1, buckets)]
-    approx = F.percentile_approx(order, inner, 10 * buckets)
-    if not by:
-        row = df.agg(approx.alias("b")).first()
-        bounds = [float(v) for v in (row["b"] or [])]
-        return df.withColumn("_b", _bucket_of(F.col(order), F.lit(bounds).cast("array<double>")))
-    table = df.groupBy(*by).agg(approx.alias("_bounds"))
-    lookup = _small_lookup(table, by, F.col("_bounds"), "array<double>", buckets)
-    if lookup is not None:
-        return df.withColumn("_b", _bucket_of(F.col(order), lookup[_group_key(by)]))
-    table = checked_broadcast(table)
-    cond = [df[k].eqNullSafe(table[k]) for k in by]
-    return (df.join(table, cond).drop(*[table[k] for k in by])
-              .withColumn("_b", _bucket_of(F.col(order), F.col("_bounds")))
-              .drop("_bounds"))
-
-
-def cumulative(df: DataFrame, order: str, measures: Sequence[str], by: Sequence[str] = (),
-               descending: bool = False, buckets: int | None = None) -> DataFrame:
+def cumulative(df: DataFrame, order: str | Sequence[str], measures: Sequence[str], by: Sequence[str] = (),
+               descending: bool = False) -> DataFrame:
     """Running sums of ``measures`` in ``order`` within each ``by`` group.
 
-    ``order`` must be numeric and unique within a group (aggregate ties
-    first). Adds ``cum_<m>`` for each measure, inclusive of the current row.
+    ``order`` is unique within a group (aggregate ties first). Adds ``cum_<m>``,
+    inclusive of the current row, and the group's ``total_<m>`` for each measure.
+    A NULL is a group of its own. The ranges are stored before they are read
+    twice, as their limits come from a sample.
     """
-    by = list(by)
-    buckets = buckets or default_buckets(df)
-    d = df.withColumn("_o", -F.col(order).cast("double") if descending
-                      else F.col(order).cast("double"))
-    d = _bucketed(d, "_o", by, buckets)
-    w = (Window.partitionBy(*by, "_b").orderBy("_o")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    for m in measures:
-        d = d.withColumn(f"_in_{m}", F.sum(m).over(w))
-    totals = d.groupBy(*by, "_b").agg(*[F.sum(m).alias(f"_t_{m}") for m in measures])
-    wb = Window.partitionBy(*by).orderBy("_b") if by else Window.orderBy("_b")
-    for m in measures:
-        totals = totals.withColumn(f"_off_{m}", F.sum(f"_t_{m}").over(wb) - F.col(f"_t_{m}"))
-    totals = totals.select(*by, "_b", *[f"_off_{m}" for m in measures])
-    key = _group_key([*by, "_b"])
-    lookups = {}
-    if by:
-        for m in measures:
-            lookups[m] = _small_lookup(totals, [*by, "_b"], F.col(f"_off_{m}"), "double", 1)
-    if by and all(v is not None for v in lookups.values()):
-        out = d.withColumns({f"_off_{m}": lookups[m][key] for m in measures})
-    else:
-        # one row per (group, bucket): proven small without groups, counted with them
-        totals = checked_broadcast(totals) if by else F.broadcast(totals)
-        cond = [d[k].eqNullSafe(totals[k]) for k in by] + [d["_b"] == totals["_b"]]
-        out = d.join(totals, cond).drop(*[totals[k] for k in by], totals["_b"])
-    for m in measures:
-        out = out.withColumn(f"cum_{m}", F.col(f"_off_{m}") + F.col(f"_in_{m}"))
-    return out.drop("_o", "_b", *[f"_in_{m}" for m in measures],
-                    *[f"_off_{m}" for m in measures])
-
-
-def value_ranks(df: DataFrame, value: str, by: Sequence[str] = (),
-                buckets: int | None = None) -> DataFrame:
+    order = [order] if isinstance(order, str) else list(order)
+    keys = [F.desc(c) if descending else F.asc(c) for c in order]
+    d = df.withColumn("_group", F.struct(F.lit(0), *by))  # structs are equal where their NULLs are
+    d = checkpoint(d.repartitionByRange("_group", *keys).withColumn("_range", F.spark_partition_id()))
+    inside = Window.partitionBy("_group", "_range").orderBy(*keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    d = d.withColumns({f"_in_{m}": F.sum(m).over(inside) for m in measures})
+    totals = d.groupBy("_group", "_range").agg(*[F.sum(m).alias(f"_sum_{m}") for m in measures])
+    group = Window.partitionBy("_group")
+    totals = totals.select("_group", "_range", *[x for m in measures for x in (
+        (F.sum(f"_sum_{m}").over(group.orderBy("_range")) - F.col(f"_sum_{m}")).alias(f"_before_{m}"),
+        F.sum(f"_sum_{m}").over(group).alias(f"total_{m}"))])
+    out = d.join(totals, ["_group", "_range"])
+    return out.select(*df.columns, *[(F.col(f"_before_{m}") + F.col(f"_in_{m}")).alias(f"cum_{m}") for m in measures],
+                      *[f"total_{m}" for m in measures])
+
+
+def row_numbers(df: DataFrame, order: Sequence[str], name: str, by: Sequence[str] = (), descending: bool = False,
+                start: int = 1) -> DataFrame:
+    """Number the rows of each ``by`` group from ``start`` in ``order``, which must be
+    unique within a group. The numbers depend only on the rows, so a rerun gives
+    the same ones, and a group that holds most rows is numbered by many tasks."""
+    numbered = cumulative(df.withColumn("_one", F.lit(1)), order, ["_one"], by, descending)
+    return numbered.withColumn(name, F.col("cum__one") + (start - 1)).drop("_one", "cum__one", "total__one")
+
+
+def value_ranks(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     """Distinct present values of ``value`` per group with their counts and
     rank span: ``rank_lo`` values precede it, ``rank_hi = rank_lo + count``.
 
-    Columns: by..., ``value`` (double), ``count``, ``rank_lo``, ``rank_hi``.
+    Columns: by..., ``value`` (double), ``count``, ``rank_lo``, ``rank_hi``, and
+    ``n``, the present values of the group.
     """
     x = F.col(value).cast("double")
     base = df.select(*by, x.alias("value")).filter(F.col("value").isNotNull()
                                                    & ~F.isnan("value"))
     vc = base.groupBy(*by, "value").agg(F.count(F.lit(1)).alias("count"))
-    ranked = cumulative(vc, "value", ["count"], by=by, buckets=buckets)
-    return (ranked.withColumnRenamed("cum_count", "rank_hi")
-                  .withColumn("rank_lo", F.col("rank_hi") - F.col("count")))
-
-
-def _targets(probs: Sequence[float]) -> Column:
-    n1 = F.col("n") - 1
-    return F.transform(
-        F.array(*[F.lit(float(p)) for p in probs]),
-        lambda p: F.struct(p.alias("p"), F.floor(n1 * p).alias("r_lo"),
-                           F.ceil(n1 * p).alias("r_hi"),
-                           (n1 * p - F.floor(n1 * p)).alias("frac")))
-
-
-MAX_DIRECT_DISTINCT = 1_000_000
-
-
-def _bounded_percentiles(df: DataFrame, value: str, probs: Sequence[float],
-                         by: list[str]) -> DataFrame | None:
-    """Spark's exact ``percentile`` keeps every distinct value of a group in
-    one buffer. When an approximate distinct count shows that no group holds
-    more than MAX_DIRECT_DISTINCT values (with a 5% margin), that buffer is
-    bounded and one aggregate pass answers exactly; otherwise None."""
-    x = F.col(value).cast("double")
-    base = df.select(*by, x.alias("_x")).where(F.col("_x").isNotNull() & ~F.isnan("_x"))
-    est = base.groupBy(*by).agg(F.approx_count_distinct("_x", 0.05).alias("_d")) \
-              .agg(F.max("_d")).first()[0]
-    if est is not None and est * 1.2 > MAX_DIRECT_DISTINCT:
-        return None
-    agg = base.groupBy(*by).agg(
-        F.percentile("_x", [float(p) for p in probs]).alias("_q"),
-        F.count(F.lit(1)).alias("n"))
-    cells = F.arrays_zip(F.array(*[F.lit(float(p)) for p in probs]).alias("p"),
-                         F.col("_q").alias("quantile"))
-    return agg.select(*by, "n", F.inline(cells)).select(*by, "p", "quantile", "n")
+    ranked = cumulative(vc, "value", ["count"], by=by)
+    return ranked.select(*by, "value", "count", (F.col("cum_count") - F.col("count")).alias("rank_lo"),
+                         F.col("cum_count").alias("rank_hi"), F.col("total_count").alias("n"))
 
 
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
-                    by: Sequence[str] = (), buckets: int | None = None) -> DataFrame:
+                    by: Sequence[str] = ()) -> DataFrame:
     """Exact quantiles with linear interpolation at position (n-1)p of the
     sorted present values (NaN and NULL skipped), the pandas default.
 
@@ -186,30 +83,17 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
     is absent. Only the value rows that hold a wanted rank leave the ranking
     step, at most two per quantile.
     """
-    by = list(by)
-    direct = _bounded_percentiles(df, value, probs, by)
-    if direct is not None:
-        return direct
-    ranks = value_ranks(df, value, by, buckets)
-    sizes = ranks.groupBy(*by).agg(F.sum("count").alias("n"))
-    lookup = _small_lookup(sizes, by, F.col("n"), "bigint", 1) if by else None
-    if lookup is not None:
-        d = ranks.withColumn("n", lookup[_group_key(by)]).withColumn("_t", _targets(probs))
-    elif by:
-        sizes = checked_broadcast(sizes.withColumn("_t", _targets(probs)))
-        cond = [ranks[k].eqNullSafe(sizes[k]) for k in by]
-        d = ranks.join(sizes, cond).drop(*[sizes[k] for k in by])
-    else:
-        n = sizes.first()["n"] or 0
-        d = ranks.withColumn("n", F.lit(n).cast("bigint")).withColumn("_t", _targets(probs))
+    place = lambda p: (F.col("n") - 1) * p
+    targets = F.transform(F.array(*[F.lit(float(p)) for p in probs]), lambda p: F.struct(
+        p.alias("p"), F.floor(place(p)).alias("r_lo"), F.ceil(place(p)).alias("r_hi"),
+        (place(p) - F.floor(place(p))).alias("frac")))
 
     def holds(r: Column) -> Column:
         return (r >= F.col("rank_lo")) & (r < F.col("rank_hi"))
 
-    picks = (d.select(*by, "value", "n", "rank_lo", "rank_hi",
-                      F.explode(F.filter("_t", lambda t: holds(t["r_lo"]) | holds(t["r_hi"])))
-                      .alias("t"))
-              .select(*by, "value", "n", "rank_lo", "rank_hi", "t.*"))
+    picks = value_ranks(df, value, by).select(
+        *by, "value", "n", "rank_lo", "rank_hi",
+        F.inline(F.filter(targets, lambda t: holds(t["r_lo"]) | holds(t["r_hi"]))))
     out = picks.groupBy(*by, "p").agg(
         F.first("n").alias("n"), F.first("frac").alias("frac"),
         F.max(F.when(holds(F.col("r_lo")), F.col("value"))).alias("v_lo"),
@@ -227,61 +111,7 @@ def long_values(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -
 
 
 def quantile_columns(df: DataFrame, columns: Sequence[str], probs: Sequence[float],
-                     by: Sequence[str] = (), buckets: int | None = None) -> DataFrame:
+                     by: Sequence[str] = ()) -> DataFrame:
     """Exact quantiles of several numeric columns in one ranking pass: the
     columns are stacked into long form and ranked per (column_name, by...)."""
-    stacked = long_values(df, columns, by)
-    return exact_quantiles(stacked, "value", probs, by=["column_name", *by],
-                           buckets=buckets)
-
-
-def dense_ids(df: DataFrame, keys: Sequence[str], name: str, start: int = 1,
-              buckets: int | None = None) -> DataFrame:
-    """Assign distinct consecutive integers ``start, start+1, ...`` to the rows
-    of ``df``, whose ``keys`` must be unique. The numbering depends only on the
-    set of keys, so a rerun gives the same ids.
-
-    Rows are spread over hash buckets, numbered inside each bucket, and shifted
-    by the sizes of the earlier buckets (a table with one row per bucket).
-    """
-    buckets = buckets or default_buckets(df)
-    d = df.withColumn("_b", F.pmod(F.xxhash64(*keys), F.lit(buckets)))
-    w = Window.partitionBy("_b").orderBy(*keys)
-    d = d.withColumn("_rn", F.row_number().over(w))
-    sizes = d.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
-    # one row per bucket: a proven bound
-    sizes = F.broadcast(sizes.withColumn(
-        "_off", F.sum("_n").over(Window.orderBy("_b")) - F.col("_n")).drop("_n"))
-    return (d.join(sizes, "_b")
-              .withColumn(name, (F.lit(start - 1) + F.col("_off") + F.col("_rn")).cast("bigint"))
-              .drop("_b", "_rn", "_off"))
-
-
-def rank_in_groups(df: DataFrame, by: Sequence[str], order: str, tiebreak: str,
-                   name: str = "rank", descending: bool = True,
-                   buckets: int | None = None) -> DataFrame:
-    """1-based rank of each row within its ``by`` group by (``order``,
-    ``tiebreak``), newest first when ``descending``.
-
-    ``order`` (numeric or timestamp) is cut into value ranges shared by all
-    groups, the rank runs inside each (group, range), and the sizes of a
-    group's later ranges are added. A group holding a large share of the
-    rows is therefore ranked by many tasks, not by one.
-    """
-    buckets = buckets or default_buckets(df)
-    o = F.col(order)
-    o = F.unix_micros(o) if dict(df.dtypes)[order].startswith("timestamp") else o
-    d = df.withColumn("_o", o.cast("double"))
-    d = _bucketed(d, "_o", (), buckets)
-    d = d.withColumn("_b", -F.col("_b") if descending else F.col("_b"))
-    ordering = [F.desc(order), F.desc(tiebreak)] if descending else [F.asc(order), F.asc(tiebreak)]
-    w = Window.partitionBy(*by, "_b").orderBy(*ordering)
-    d = d.withColumn("_in", F.row_number().over(w))
-    sizes = d.groupBy(*by, "_b").agg(F.count(F.lit(1)).alias("_n"))
-    # per group at most ``buckets`` rows, so each window partition is bounded
-    sizes = sizes.withColumn(
-        "_off", F.sum("_n").over(Window.partitionBy(*by).orderBy("_b")) - F.col("_n"))
-    cond = [d[k].eqNullSafe(sizes[k]) for k in by] + [d["_b"] == sizes["_b"]]
-    out = d.join(sizes, cond).drop(*[sizes[k] for k in by], sizes["_b"])
-    return (out.withColumn(name, (F.col("_off") + F.col("_in")).cast("int"))
-               .drop("_o", "_b", "_in", "_n", "_off"))
+    return exact_quantiles(long_values(df, columns, by), "value", probs, by=["column_name", *by])

@@ -18,9 +18,7 @@ from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
 
 from tablewise.functions.columns import nan_to_null
 from tablewise.functions.distributions import normal_ppf
-from tablewise.operators.ordering import (
-    checked_broadcast, long_values, quantile_columns, value_ranks,
-)
+from tablewise.operators.ordering import long_values, quantile_columns, value_ranks
 
 
 def double_columns(df: DataFrame) -> set[str]:
@@ -251,12 +249,12 @@ def qq_points(df: DataFrame, column: str, chunk: int = 100_000) -> DataFrame:
     """Sorted values against standard normal quantiles at Filliben positions,
     with the least-squares line of sample on theoretical.
 
-    Values are counted, ranked with bucketed running sums, and expanded back
+    Values are counted, ranked with running sums per range, and expanded back
     to one row per value in chunks of at most ``chunk`` rows, so a value that
     repeats a third of the table is expanded by many tasks.
     """
     ranks = value_ranks(df, column)
-    n = ranks.agg(F.sum("count")).first()[0] or 0
+    n = ranks.agg(F.max("n")).first()[0] or 0
     chunks = ranks.select("value", "rank_lo", "rank_hi",
                           F.explode(F.sequence(F.lit(0), F.floor((F.col("count") - 1) / chunk)
                                                .cast("bigint"))).alias("_c"))
@@ -311,7 +309,6 @@ def kde_curve(df: DataFrame, value: str, by: str, points: int = 200) -> DataFram
                                    F.min("v").alias("lo"), F.max("v").alias("hi"))
                  .where((F.col("n") >= 2) & (F.col("s") > 0))
                  .withColumn("h", F.col("s") * F.pow(F.col("n"), -0.2)))
-    stats = checked_broadcast(stats)
     vc = base.groupBy(by, "v").agg(F.count(F.lit(1)).alias("c"))
     grid = F.sequence(F.lit(1), F.lit(points))
     pts = (vc.join(stats, by)
@@ -332,7 +329,6 @@ def box_stats(df: DataFrame, value: str, by: str) -> DataFrame:
     and the outlier count, per group."""
     q = _wide_quantiles(df, [value], {"q1": 0.25, "median": 0.5, "q3": 0.75}, by=[by])
     q = q.drop("column_name").withColumn("iqr", F.col("q3") - F.col("q1"))
-    q = checked_broadcast(q)
     x = F.col(value)
     lo = F.col("q1") - 1.5 * F.col("iqr")
     hi = F.col("q3") + 1.5 * F.col("iqr")

@@ -12,9 +12,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tablewise.functions.columns import date_key, month_name, utc_date, weekday_name
-from tablewise.operators.ordering import dense_ids
+from tablewise.operators.ordering import row_numbers
+from tablewise.session import checkpoint
+from tablewise.sources.files import read_table_or_empty
 
 
 def first_entry_per_key(df: DataFrame, key: str, order: str, cols: Sequence[str]) -> DataFrame:
@@ -65,39 +68,39 @@ def build_date_dimension(dates: DataFrame, date_col: str = "date") -> DataFrame:
         weekday_name("date").alias("day_of_week"))
 
 
-def assign_surrogate_keys(df: DataFrame, natural_key: Sequence[str], name: str,
-                          existing: DataFrame | None = None) -> DataFrame:
-    """Surrogate keys for rows unique on ``natural_key``.
+def keep_keys(df: DataFrame, natural_key: Sequence[str], name: str, registry: str) -> DataFrame:
+    """Surrogate keys for rows unique on ``natural_key``, lasting over rebuilds.
 
-    Keys already issued in ``existing`` (natural key plus ``name``) are kept;
-    new natural keys get larger keys than any issued, like AUTOINCREMENT.
+    ``registry`` is the folder of a table that only grows: natural keys found there
+    keep their number, and new ones are added with larger numbers than any issued.
+    So a key never moves, also when rows come or go. One job at a time may add keys.
     """
-    if existing is None:
-        return dense_ids(df, natural_key, name, start=1)
-    kept = df.join(existing.select(*natural_key, name), list(natural_key))
-    fresh = df.join(existing.select(*natural_key), list(natural_key), "left_anti")
-    top = existing.agg(F.max(name)).first()[0] or 0
-    return kept.unionByName(dense_ids(fresh, natural_key, name, start=int(top) + 1))
+    spark, key = df.sparkSession, [df.schema[c] for c in natural_key]
+    schema = StructType([*key, StructField(name, LongType())])
+    issued = read_table_or_empty(spark, registry, schema)
+    top = issued.agg(F.max(name)).first()[0] or 0
+    fresh = df.select(*natural_key).join(issued, list(natural_key), "left_anti")
+    row_numbers(fresh, natural_key, name, start=top + 1).write.mode("append").parquet(registry)
+    return df.join(read_table_or_empty(spark, registry, schema), list(natural_key))
 
 
-def product_dimension(catalog: DataFrame, bridge: DataFrame, authors: DataFrame,
-                      existing: DataFrame | None = None) -> DataFrame:
+def product_dimension(catalog: DataFrame, bridge: DataFrame, authors: DataFrame, registry: str) -> DataFrame:
     """One row per isbn with the attributes of its smallest book_id and the
-    code-point-smallest name among its known authors."""
+    code-point-smallest name among its known authors. Keys come from ``registry``."""
     first = first_entry_per_key(catalog, "isbn", "book_id", ["title", "genre", "price"])
     first = first.withColumnRenamed("book_id", "product_id")
     names = (bridge.select("isbn", "author_id").distinct()
                    .join(authors.select("author_id", "name"), "author_id")
                    .groupBy("isbn").agg(F.min("name").alias("author")))
     dim = first.join(names, "isbn", "left")
-    dim = assign_surrogate_keys(dim, ["isbn"], "product_key", existing)
+    dim = keep_keys(dim, ["isbn"], "product_key", registry)
     return dim.select("product_key", "isbn", "product_id", "title", "author", "genre", "price")
 
 
-def customer_dimension(shoppers: DataFrame) -> DataFrame:
-    """One row per customer account with a surrogate key."""
+def customer_dimension(shoppers: DataFrame, registry: str) -> DataFrame:
+    """One row per customer account with a surrogate key from ``registry``."""
     d = shoppers.select("customer_id", "name", "email", "loyalty_tier", "registration_date")
-    return assign_surrogate_keys(d, ["customer_id"], "customer_key")
+    return keep_keys(d, ["customer_id"], "customer_key", registry)
 
 
 # --- slowly changing dimensions ---------------------------------------------
@@ -112,52 +115,80 @@ def clean_tier_changes(changes: DataFrame, customers: DataFrame) -> DataFrame:
              .select("customer_id", "changed_on", "c.change_id", "c.loyalty_tier"))
 
 
-def scd2_versions(customers: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Type-2 history of ``loyalty_tier``.
+VERSION = ["customer_id", "customer_version", "loyalty_tier", "effective_date", "expiry_date", "is_current"]
 
-    Version 1 starts at registration. Changes are applied in changed_on
-    order; a change equal to the current tier is a no-op, one dated on or
-    before the current version's start is rejected, any other closes the
-    current version the day before and opens the next. One change per
-    customer and day survives cleaning, so each window holds at most one row
-    per calendar day of a customer, whatever the table size.
 
-    Returns (versions, rejected changes).
+def first_versions(customers: DataFrame) -> DataFrame:
+    """Version 1 of every customer, current since registration."""
+    return customers.select("customer_id", F.lit(1).alias("customer_version"), "loyalty_tier",
+                            F.col("registration_date").alias("effective_date"))
+
+
+def scd2_versions(current: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Type-2 history of ``loyalty_tier`` from the ``current`` versions on.
+
+    Changes are applied in changed_on order; a change equal to the current tier
+    is a no-op, another one dated on or before the current version's start is
+    rejected, and any other closes the current version the day before and opens
+    the next. One change per customer and day survives cleaning, so each window
+    holds at most one row per calendar day of a customer, whatever the table size.
+
+    Returns (versions, rejected changes); the versions begin with the current ones.
     """
-    daily = clean_tier_changes(changes, customers)
-    reg = customers.select("customer_id", "registration_date", "loyalty_tier")
-    with_reg = daily.join(reg.select("customer_id", "registration_date"), "customer_id")
-    rejected = with_reg.where(F.col("changed_on") <= F.col("registration_date"))
-    valid = with_reg.where(F.col("changed_on") > F.col("registration_date"))
-    seq = (reg.select("customer_id", F.col("registration_date").alias("effective_date"),
-                      "loyalty_tier", F.lit(0).alias("_start"))
-              .unionByName(valid.select("customer_id", F.col("changed_on").alias("effective_date"),
-                                        "loyalty_tier", F.lit(1).alias("_start"))))
+    base = current.select("customer_id", F.col("customer_version").alias("_base"), F.col("loyalty_tier").alias("_tier"),
+                          F.col("effective_date").alias("_since"))
+    daily = clean_tier_changes(changes, current).join(base, "customer_id")
+    late = F.col("changed_on") <= F.col("_since")
+    rejected = daily.where(late & ~F.col("loyalty_tier").eqNullSafe(F.col("_tier")))
+    seq = (base.select("customer_id", "_base", F.col("_since").alias("effective_date"), F.col("_tier").alias("loyalty_tier"))
+               .unionByName(daily.where(~late).select("customer_id", "_base", F.col("changed_on").alias("effective_date"), "loyalty_tier")))
     w = Window.partitionBy("customer_id").orderBy("effective_date")
     seq = seq.withColumn("_prev", F.lag("loyalty_tier").over(w)) \
              .withColumn("_first", F.row_number().over(w) == 1)
     kept = seq.where(F.col("_first") | ~F.col("loyalty_tier").eqNullSafe(F.col("_prev")))
     versions = (kept
-        .withColumn("customer_version", F.row_number().over(w).cast("int"))
+        .withColumn("customer_version", (F.col("_base") + F.row_number().over(w) - 1).cast("int"))
         .withColumn("_next", F.lead("effective_date").over(w))
         .withColumn("expiry_date", F.date_sub("_next", 1))
-        .withColumn("is_current", F.col("_next").isNull())
-        .select("customer_id", "customer_version", "loyalty_tier", "effective_date",
-                "expiry_date", "is_current"))
-    versions = dense_ids(versions, ["customer_id", "customer_version"], "customer_key")
-    versions = versions.select("customer_key", "customer_id", "customer_version",
-                               "loyalty_tier", "effective_date", "expiry_date", "is_current")
-    return versions, rejected.select("change_id", "customer_id", "changed_on", "loyalty_tier")
+        .withColumn("is_current", F.col("_next").isNull()))
+    return versions.select(*VERSION), rejected.select("change_id", "customer_id", "changed_on", "loyalty_tier")
 
 
-def point_in_time(facts: DataFrame, versions: DataFrame, key: str, date_col: str) -> DataFrame:
+def merge_versions(stored: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Apply new changes to a stored versioned dimension, whose rows have the columns
+    of ``scd2_versions`` and a ``customer_key``.
+
+    Only the current versions of customers with a change are worked on. All other
+    rows come through as they are, and closed versions never change. ``state`` tells
+    what happened to each version: opened, closed or kept. New versions get larger
+    keys than any issued. Returns (versions, rejected changes).
+    """
+    touched = stored.where("is_current").join(changes.select("customer_id").distinct(), "customer_id", "left_semi")
+    applied, rejected = scd2_versions(touched, changes)
+    old = touched.select("customer_id", "customer_version", "customer_key")
+    applied = checkpoint(applied.join(old, ["customer_id", "customer_version"], "left"))
+    known = applied.where(F.col("customer_key").isNotNull()).withColumn("state", F.when("is_current", "kept").otherwise("closed"))
+    top = stored.agg(F.max("customer_key")).first()[0] or 0
+    fresh = applied.where(F.col("customer_key").isNull()).drop("customer_key")
+    opened = row_numbers(fresh, ["customer_id", "customer_version"], "customer_key", start=top + 1).withColumn("state", F.lit("opened"))
+    rest = stored.join(old.select("customer_key"), "customer_key", "left_anti").withColumn("state", F.lit("kept"))
+    columns = ["customer_key", *VERSION, "state"]
+    return rest.select(*columns).unionByName(known.select(*columns)).unionByName(opened.select(*columns)), rejected
+
+
+def point_in_time(facts: DataFrame, versions: DataFrame, key: str, date_col: str, outer: bool = False) -> DataFrame:
     """Attach the version valid on each fact's date: effective <= date and
-    (no expiry or date <= expiry). An equi-join on the natural key with a
-    range condition; AQE splits a key that holds a large share of facts."""
+    (no expiry or date <= expiry). With ``outer``, facts without one stay.
+
+    The range condition is solved once for each key and day. The facts then join
+    on both, so the facts of one key are spread by their dates over the tasks.
+    """
+    days = facts.select(F.col(key).alias("_key"), F.col(date_col).alias("_day")).distinct()
     v = versions.withColumnRenamed(key, "_vkey")
-    cond = ((facts[key] == v["_vkey"]) & (facts[date_col] >= v["effective_date"])
-            & (v["expiry_date"].isNull() | (facts[date_col] <= v["expiry_date"])))
-    return facts.join(v, cond).drop("_vkey")
+    valid = days.join(v, (F.col("_key") == F.col("_vkey")) & (F.col("_day") >= F.col("effective_date"))
+                      & (F.col("expiry_date").isNull() | (F.col("_day") <= F.col("expiry_date")))).drop("_vkey")
+    same = (facts[key] == valid["_key"]) & (facts[date_col] == valid["_day"])
+    return facts.join(valid, same, "left" if outer else "inner").drop("_key", "_day")
 
 
 def scd1_overwrite(customers: DataFrame, changes: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewise.functions.columns import utc_date
-from tablewise.operators.constraints import check_foreign_key, check_rows, check_unique
+from tablewise.operators.constraints import check_table, missing_keys, repeated_keys, union
 from tablewise.operators.warehouse import first_entry_per_key
 from tablewise.session import new_folder
 from tablewise.sources.files import read_csv, write_csv, write_snapshot
@@ -265,63 +265,44 @@ SELECT book_id, title FROM book_catalog WHERE list_contains(tags, 'bestseller')
 """
 
 
-STATUSES = ["pending", "shipped", "delivered", "cancelled"]
-
-
-def integrity_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every row violating a declared key, check or reference."""
-    cat = read_table(spark, data_dir, "book_catalog")
-    authors = read_table(spark, data_dir, "authors")
-    bridge = read_table(spark, data_dir, "book_authors")
-    shoppers = read_table(spark, data_dir, "shoppers")
-    orders = read_table(spark, data_dir, "book_orders")
-    lines = read_table(spark, data_dir, "order_lines")
-    pair = F.concat_ws("|", "isbn", F.col("author_id").cast("string"))
-    parts = [
-        check_unique(cat, "book_catalog", "isbn_unique", ["isbn"], F.col("book_id"),
-                     distinct_on="book_id"),
-        check_rows(cat, "book_catalog", "price_nonnegative", F.col("price") >= 0,
-                   F.col("book_id")),
-        check_rows(cat, "book_catalog", "stock_nonnegative", F.col("stock_qty") >= 0,
-                   F.col("book_id")),
-        check_unique(shoppers, "shoppers", "email_unique", ["email"], F.col("customer_id"),
-                     distinct_on="customer_id"),
-        check_rows(orders, "book_orders", "status_domain", F.col("status").isin(STATUSES),
-                   F.col("order_id")),
-        check_foreign_key(orders, "book_orders", "customer_reference", "customer_id",
-                          shoppers, "customer_id", F.col("order_id")),
-        check_rows(lines, "order_lines", "quantity_positive", F.col("quantity") > 0,
-                   F.col("line_id")),
-        check_unique(lines, "order_lines", "line_unique", ["line_id"], F.col("line_id")),
-        check_foreign_key(lines, "order_lines", "order_reference", "order_id", orders,
-                          "order_id", F.col("line_id")),
-        check_foreign_key(lines, "order_lines", "isbn_reference", "isbn", cat, "isbn",
-                          F.col("line_id")),
-        check_unique(bridge, "book_authors", "pair_unique", ["isbn", "author_id"], pair),
-        check_foreign_key(bridge, "book_authors", "author_reference", "author_id", authors,
-                          "author_id", pair),
-        check_foreign_key(bridge, "book_authors", "isbn_reference", "isbn", cat, "isbn", pair),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+# The rules of the tables, as SQL expressions
+PAIR = "concat_ws('|', isbn, author_id)"
+ROW_IDS = {"book_catalog": "book_id", "shoppers": "customer_id", "book_orders": "order_id", "order_lines": "line_id",
+           "book_authors": PAIR}
+CHECKS = {"book_catalog": {"price_nonnegative": "price >= 0", "stock_nonnegative": "stock_qty >= 0"},
+          "book_orders": {"status_domain": "status IN ('pending', 'shipped', 'delivered', 'cancelled')"},
+          "order_lines": {"quantity_positive": "quantity > 0"}}
+UNIQUE = [("book_catalog", "isbn_unique", "isbn", "book_id"), ("shoppers", "email_unique", "email", "customer_id"),
+          ("order_lines", "line_unique", "line_id", None), ("book_authors", "pair_unique", PAIR, None)]
+REFERENCES = [("book_orders", "customer_reference", "customer_id", "shoppers", "customer_id"),
+              ("order_lines", "order_reference", "order_id", "book_orders", "order_id"),
+              ("order_lines", "isbn_reference", "isbn", "book_catalog", "isbn"),
+              ("book_authors", "author_reference", "author_id", "authors", "author_id"),
+              ("book_authors", "isbn_reference", "isbn", "book_catalog", "isbn")]
 
 
 def bookstore_integrity_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate all bookstore tables in bulk; write the violations table and
     clean copies of each table without its violating rows."""
     root = new_folder(spark, "bookstore_checks")
-    v = write_snapshot(integrity_violations(spark, data_dir), f"{root}/violations")
-    ids = {"book_catalog": F.col("book_id"), "shoppers": F.col("customer_id"),
-           "book_orders": F.col("order_id"), "order_lines": F.col("line_id"),
-           "book_authors": F.concat_ws("|", "isbn", F.col("author_id").cast("string"))}
-    for table, rid in ids.items():
-        bad = v.where(F.col("table_name") == table).select("row_id").distinct()
-        t = read_table(spark, data_dir, table).withColumn("_rid", rid.cast("string"))
-        clean = t.join(bad, t["_rid"] == bad["row_id"], "left_anti").drop("_rid")
-        clean.write.parquet(f"{root}/clean/{table}")
-    return v
+    read = lambda name: read_table(spark, data_dir, name)
+    named = lambda keys, table, rule: keys.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), "key")
+    broken = write_snapshot(union(
+        [named(repeated_keys(read(t), F.expr(key), by), t, rule) for t, rule, key, by in UNIQUE]
+        + [named(missing_keys(read(t), fk, read(parent), pk), t, rule) for t, rule, fk, parent, pk in REFERENCES]),
+        f"{root}/broken_keys")
+    keys = {t: {} for t in ROW_IDS}
+    for table, rule, key, _ in UNIQUE:
+        keys[table][rule] = key
+    for table, rule, key, _, _ in REFERENCES:
+        keys[table][rule] = key
+    found = write_snapshot(union([check_table(read(t), t, row_id, CHECKS.get(t, {}), keys[t], broken)
+                                  for t, row_id in ROW_IDS.items()]), f"{root}/violations")
+    for table, row_id in ROW_IDS.items():
+        bad = found.where(F.col("table_name") == table).select(F.col("row_id").alias("bad_id"))
+        rows = read(table)
+        rows.join(bad, F.expr(row_id).cast("string") == bad["bad_id"], "left_anti").write.parquet(f"{root}/clean/{table}")
+    return found
 
 
 BOOKSTORE_INTEGRITY_CHECKS_SQL = """

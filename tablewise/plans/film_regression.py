@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewise.functions.columns import hash_unit
-from tablewise.operators.ordering import cumulative
+from tablewise.operators.ordering import row_numbers
 from tablewise.operators.profile import nan_as_null
 from tablewise.operators.regression import (
     OlsModel, coefficient_rows, complete_cases, condition_number, fit_ols, fit_statistics,
@@ -89,9 +89,8 @@ def ols_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
 def durbin_watson(residuals: DataFrame, order: str, value: str = "residual") -> float:
     """Sum of squared differences of consecutive residuals in ``order``,
     over their sum of squares. Consecutive rows are paired through a global
-    row number computed with bucketed running counts, then an equi-join."""
-    numbered = cumulative(residuals.select(order, value).withColumn("_one", F.lit(1)),
-                          order, ["_one"]).withColumnRenamed("cum__one", "_rn")
+    row number, then an equi-join."""
+    numbered = row_numbers(residuals.select(order, value), [order], "_rn")
     prev = numbered.select((F.col("_rn") + 1).alias("_rn"), F.col(value).alias("_prev"))
     num = numbered.join(prev, "_rn").agg(F.sum((F.col(value) - F.col("_prev")) ** 2)).first()[0]
     den = residuals.agg(F.sum(F.col(value) ** 2)).first()[0]

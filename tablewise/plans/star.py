@@ -8,13 +8,13 @@ or their tier as it was on the order date through a type-2 history.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewise.functions.columns import date_key, month_name, utc_date
 from tablewise.operators.warehouse import (
-    build_date_dimension, customer_dimension, first_entry_per_key, order_revenue, placed_lines,
-    point_in_time, product_dimension, sales_lines, scd1_overwrite, scd2_versions,
+    VERSION, build_date_dimension, customer_dimension, first_entry_per_key, first_versions, keep_keys, order_revenue,
+    placed_lines, point_in_time, product_dimension, sales_lines, scd1_overwrite, scd2_versions,
 )
 from tablewise.session import new_folder
 from tablewise.sources.files import write_snapshot
@@ -198,11 +198,12 @@ FROM book_orders
 """
 
 
-def build_product_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Product dimension: one row per isbn with a surrogate key."""
+def build_product_dimension(spark: SparkSession, data_dir: str, registry: str | None = None) -> DataFrame:
+    """Product dimension: one row per isbn with a surrogate key. Builds that share
+    the folder ``registry`` give an isbn the same key; without one, keys are new."""
     return product_dimension(read_table(spark, data_dir, "book_catalog"),
                              read_table(spark, data_dir, "book_authors"),
-                             read_table(spark, data_dir, "authors"))
+                             read_table(spark, data_dir, "authors"), registry or new_folder(spark, "product_keys"))
 
 
 def star_schema_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,10 +217,10 @@ def star_schema_build(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_table(spark, data_dir, "order_lines")
     orders = read_table(spark, data_dir, "book_orders")
     fact = sales_lines(lines, orders, read_table(spark, data_dir, "book_catalog"))
-    products = write_snapshot(build_product_dimension(spark, data_dir), f"{root}/dim_product")
-    customers = write_snapshot(customer_dimension(read_table(spark, data_dir, "shoppers")),
+    products = write_snapshot(build_product_dimension(spark, data_dir, f"{root}/product_keys"), f"{root}/dim_product")
+    customers = write_snapshot(customer_dimension(read_table(spark, data_dir, "shoppers"), f"{root}/customer_keys"),
                                f"{root}/dim_customer")
-    write_snapshot(build_date_dimension_job(spark, data_dir), f"{root}/dim_date")
+    dates = write_snapshot(build_date_dimension_job(spark, data_dir), f"{root}/dim_date")
     quarantine = (lines.dropDuplicates(["line_id"])
                   .join(fact.select("line_id"), "line_id", "left_anti"))
     write_snapshot(quarantine, f"{root}/quarantine_lines")
@@ -232,31 +233,34 @@ def star_schema_build(spark: SparkSession, data_dir: str) -> DataFrame:
                        F.col("revenue").cast("decimal(21,2)"), "product_key", "customer_key",
                        F.date_format("d", "yyyy-MM").alias("order_month")))
     written = write_snapshot(out, f"{root}/fact_sales", partition_by=("order_month",))
-    orphan_products = written.join(products.select("product_key"), "product_key", "left_anti")
-    orphan_customers = (written.where(F.col("customer_key").isNotNull())
-                        .join(customers.select("customer_key"), "customer_key", "left_anti"))
-    check = (orphan_products.agg(F.count(F.lit(1)).alias("n"))
-             .select(F.lit("product_key").alias("key"), "n")
-             .unionByName(orphan_customers.agg(F.count(F.lit(1)).alias("n"))
-                          .select(F.lit("customer_key").alias("key"), "n")))
+    checks = [written.select(key).where(F.col(key).isNotNull()).distinct().join(dim.select(key), key, "left_anti")
+              .agg(F.lit(key).alias("key"), F.count(F.lit(1)).alias("unknown"))
+              for key, dim in (("product_key", products), ("customer_key", customers), ("date_key", dates))]
+    check = checks[0].unionByName(checks[1]).unionByName(checks[2])
     write_snapshot(check, f"{root}/fact_key_check")
     return written.drop("order_month")
 
 
 # --- versioned customers ----------------------------------------------------
 
-def _versions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return scd2_versions(read_table(spark, data_dir, "shoppers"),
-                         read_table(spark, data_dir, "tier_changes"))
+def _versions(spark: SparkSession, data_dir: str, only: Column | None = None) -> tuple[DataFrame, DataFrame]:
+    """Versions and rejected changes of the customers that the condition picks."""
+    customers = read_table(spark, data_dir, "shoppers")
+    changes = read_table(spark, data_dir, "tier_changes")
+    if only is not None:
+        customers, changes = customers.where(only), changes.where(only)
+    return scd2_versions(first_versions(customers), changes)
 
 
-def customer_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_scd2(spark: SparkSession, data_dir: str, registry: str | None = None) -> DataFrame:
     """Versioned customer dimension; written as a new snapshot together with
-    the rejected changes."""
+    the rejected changes. A version keeps its key, by customer and first day, in
+    all builds that share the folder ``registry``."""
     versions, rejected = _versions(spark, data_dir)
     root = new_folder(spark, "dim_customer_v2")
     write_snapshot(rejected, f"{root}/rejected_changes")
-    return write_snapshot(versions, f"{root}/versions")
+    keyed = keep_keys(versions, ["customer_id", "effective_date"], "customer_key", registry or f"{root}/keys")
+    return write_snapshot(keyed.select("customer_key", *VERSION), f"{root}/versions")
 
 
 SCD2_SQL = """
@@ -291,9 +295,8 @@ FROM versions
 
 def scd2_history(spark: SparkSession, data_dir: str, customer_id: int = 1) -> DataFrame:
     """All versions of one customer, in version order."""
-    versions, _ = _versions(spark, data_dir)
-    return (versions.where(F.col("customer_id") == customer_id)
-                    .select("customer_version", "loyalty_tier", "effective_date",
+    versions, _ = _versions(spark, data_dir, F.col("customer_id") == customer_id)
+    return (versions.select("customer_version", "loyalty_tier", "effective_date",
                             "expiry_date", "is_current")
                     .orderBy("customer_version"))
 
@@ -304,22 +307,21 @@ FROM versions WHERE customer_id = 1 ORDER BY customer_version
 """
 
 
-def _orders_with_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    orders = order_revenue(_fact(spark, data_dir))
+def _sales_with_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and revenue per customer and day, with the version valid then. Summed
+    before the join, the busiest customer has one row per day."""
+    days = order_revenue(_fact(spark, data_dir)).groupBy("customer_id", "order_date").agg(
+        F.count("order_id").alias("orders"), F.sum("revenue").alias("revenue"))
     versions, _ = _versions(spark, data_dir)
-    return point_in_time(orders, versions, "customer_id", "order_date")
+    return point_in_time(days, versions, "customer_id", "order_date")
 
 
 def revenue_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue and distinct orders per customer version valid on the order
-    date. Lines are rolled up per order before the range join."""
-    pit = _orders_with_versions(spark, data_dir)
+    """Revenue and distinct orders per customer version valid on the order date."""
+    pit = _sales_with_versions(spark, data_dir)
     return (pit.groupBy("customer_id", "customer_version")
-               .agg(F.first("loyalty_tier").alias("loyalty_tier"),
-                    F.count("order_id").alias("order_count"),
-                    F.sum("revenue").cast(MONEY).alias("revenue"))
-               .select("customer_id", "customer_version", "loyalty_tier", "order_count",
-                       "revenue"))
+               .agg(F.first("loyalty_tier").alias("loyalty_tier"), F.sum("orders").alias("order_count"),
+                    F.sum("revenue").cast(MONEY).alias("revenue")))
 
 
 PIT_SQL = SCD2_SQL + """,
@@ -339,9 +341,9 @@ FROM pit GROUP BY customer_id, customer_version, loyalty_tier
 
 def revenue_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per loyalty tier as it was when each order was placed."""
-    pit = _orders_with_versions(spark, data_dir)
+    pit = _sales_with_versions(spark, data_dir)
     out = (pit.groupBy("loyalty_tier")
-              .agg(F.count("order_id").alias("order_count"),
+              .agg(F.sum("orders").alias("order_count"),
                    F.sum("revenue").cast(MONEY).alias("revenue")))
     return out.orderBy(F.desc_nulls_last("revenue"), F.asc_nulls_first("loyalty_tier"))
 

@@ -1,6 +1,5 @@
 """Distributed ordering helpers against pandas, on skewed input with a hot
-value, NaN and NULL, through both the bounded aggregate and the bucketed
-ranking path."""
+value, NaN and NULL."""
 
 import numpy as np
 import pandas as pd
@@ -21,9 +20,7 @@ def skewed(spark):
     return pdf, spark.createDataFrame(pdf)
 
 
-@pytest.mark.parametrize("limit", [0, O.MAX_DIRECT_DISTINCT])
-def test_exact_quantiles(monkeypatch, skewed, limit):
-    monkeypatch.setattr(O, "MAX_DIRECT_DISTINCT", limit)
+def test_exact_quantiles(skewed):
     pdf, df = skewed
     probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0]
     got = O.exact_quantiles(df, "x", probs).toPandas().set_index("p")
@@ -42,8 +39,16 @@ def test_cumulative_and_ranks(spark):
     for r in cum.itertuples():
         sub = pdf[(pdf.k == r.k) & (pdf.t >= r.t)]
         assert r.cum_v == sub.v.sum()
-    ranked = O.rank_in_groups(df, ["k"], "t", "v", name="rk").toPandas()
+    ranked = O.row_numbers(df, ["t", "v"], "rk", by=["k"], descending=True).toPandas()
     for r in ranked.itertuples():
         assert r.rk == (pdf[(pdf.k == r.k) & (pdf.t > r.t)].shape[0] + 1)
-    ids = O.dense_ids(df, ["k", "t"], "sk", start=100).toPandas()
+    ids = O.row_numbers(df, ["k", "t"], "sk", start=100).toPandas()
     assert sorted(ids.sk) == list(range(100, 155))
+
+
+def test_null_groups_and_empty_tables(spark):
+    df = spark.createDataFrame([(None, 1.0), (None, 3.0), ("a", None), ("b", 2.0)], "g string, x double")
+    got = {r.g: (r["quantile"], r.n) for r in O.exact_quantiles(df, "x", [0.5], by=["g"]).collect()}
+    assert got == {None: (2.0, 2), "b": (2.0, 1)}
+    assert O.exact_quantiles(df.limit(0), "x", [0.5]).count() == 0
+    assert O.row_numbers(df.limit(0), ["x"], "i").count() == 0
