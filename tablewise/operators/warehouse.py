@@ -167,7 +167,7 @@ def merge_versions(stored: DataFrame, changes: DataFrame) -> tuple[DataFrame, Da
     applied, rejected = scd2_versions(touched, changes)
     old = touched.select("customer_id", "customer_version", "customer_key")
     applied = checkpoint(applied.join(old, ["customer_id", "customer_version"], "left"))
-    known = applied.where(F.col("customer_key").isNotNull()).withColumn("state", F.when("is_current", "kept").otherwise("closed"))
+    known = applied.where(F.col("customer_key").isNotNull()).withColumn("state", F.when(F.col("is_current"), "kept").otherwise("closed"))
     top = stored.agg(F.max("customer_key")).first()[0] or 0
     fresh = applied.where(F.col("customer_key").isNull()).drop("customer_key")
     opened = row_numbers(fresh, ["customer_id", "customer_version"], "customer_key", start=top + 1).withColumn("state", F.lit("opened"))

@@ -8,8 +8,12 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tablewise.functions.columns import utc_date
-from tablewise.operators.warehouse import first_entry_per_key, sales_lines
-from tablewise.session import new_folder
+from tablewise.operators.ordering import row_numbers
+from tablewise.operators.warehouse import (
+    first_entry_per_key, first_versions, merge_versions, point_in_time, sales_lines, scd2_versions,
+)
+from tablewise.session import checkpoint, new_folder
+from tablewise.sources.files import write_snapshot
 from tablewise.sources.partitioned import add_rows, write_partitions
 from tablewise.sources.tables import read_table
 
@@ -84,3 +88,45 @@ FROM fact JOIN (SELECT isbn, arg_min({'genre': genre}, book_id).genre AS genre F
 WHERE year(ordered_at::TIMESTAMP) = 2024
 GROUP BY genre ORDER BY revenue DESC NULLS LAST, genre NULLS FIRST
 """
+
+
+def book_lines(lines: DataFrame, versions: DataFrame) -> DataFrame:
+    """Fact rows with the ``customer_key`` of the version valid on the order date,
+    null if the customer had none."""
+    valid = versions.select("customer_id", "effective_date", "expiry_date", "customer_key")
+    found = point_in_time(lines, valid, "customer_id", "order_date", outer=True)
+    return found.select("line_id", "quantity", "revenue", "customer_key", F.date_format("order_date", "yyyy-MM").alias("order_month"))
+
+
+def refresh_sales_warehouse(spark: SparkSession, data_dir: str, refreshed_at: dt.datetime = LOADED_UNTIL) -> DataFrame:
+    """Store the customer versions and the sales fact as they were at ``refreshed_at``,
+    then refresh them with all that arrived since: merge the new tier changes into
+    the versions, and book the new lines on the version valid when they were ordered.
+    Returns every version with what the refresh did to it and the sales booked on it."""
+    root = new_folder(spark, "sales_warehouse")
+    changes, orders = read_table(spark, data_dir, "tier_changes"), read_table(spark, data_dir, "book_orders")
+    new_change, new_order = (F.col(c) >= F.lit(refreshed_at) for c in ("recorded_at", "ingested_at"))
+    lines = lambda picked: sales_lines(read_table(spark, data_dir, "order_lines"), picked, read_table(
+        spark, data_dir, "book_catalog")).withColumn("order_date", utc_date("ordered_at"))
+    versions, _ = scd2_versions(first_versions(read_table(spark, data_dir, "shoppers")), changes.where(~new_change))
+    keyed = row_numbers(versions, ["customer_id", "customer_version"], "customer_key")
+    stored = write_snapshot(keyed, f"{root}/versions_1")
+    write_partitions(book_lines(lines(orders.where(~new_order)), stored), f"{root}/fact", "order_month")
+    return refresh(stored, changes.where(new_change), lines(orders.where(new_order)), root)
+
+
+def refresh(stored: DataFrame, changes: DataFrame, lines: DataFrame, root: str, number: int = 2) -> DataFrame:
+    """Refresh number ``number`` of the warehouse under ``root``: writes the versions as a
+    new snapshot, the rejected changes beside it, and only the months of the fact that
+    get lines. Repeating it with the same input changes nothing stored."""
+    merged, rejected = merge_versions(stored, changes)
+    merged = checkpoint(merged)
+    versions = write_snapshot(merged.drop("state"), f"{root}/versions_{number}")
+    write_snapshot(rejected, f"{root}/rejected_{number}")
+    booked = book_lines(lines, versions)
+    add_rows(booked, f"{root}/fact", "line_id", "order_month")
+    fact = lines.sparkSession.read.schema(booked.schema).parquet(f"{root}/fact")
+    sales = fact.groupBy("customer_key").agg(F.count(F.lit(1)).alias("lines"), F.sum("revenue").cast(MONEY).alias("revenue"))
+    return merged.join(sales, "customer_key", "left").select(
+        "customer_id", "customer_version", "loyalty_tier", "effective_date", "expiry_date", "state",
+        F.coalesce("lines", F.lit(0)).alias("lines"), "revenue")
