@@ -115,10 +115,10 @@ def remap_keys(df: DataFrame, column: str, mapping: DataFrame, old: str, new: st
     return out.withColumn(column, F.coalesce("_new", column)).drop("_old", "_new")
 
 
-def observed_write(df: DataFrame, path: str, **metrics: Column) -> tuple[DataFrame, dict]:
-    """Write ``df`` as Parquet at ``path`` while observing ``metrics``
-    (aggregate expressions); return the re-read table and the metric values."""
+def observed_write(df: DataFrame, path: str, columns: Sequence[str] | None = None, **metrics: Column) -> tuple[DataFrame, dict]:
+    """Write ``df``, or these ``columns`` of it, as Parquet at ``path`` while observing
+    ``metrics`` (aggregate expressions); return the re-read table and the metric values."""
     obs = Observation("mutation")
-    df.observe(obs, *[e.alias(n) for n, e in metrics.items()]) \
-      .write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path), obs.get
+    written = df.observe(obs, *[e.alias(n) for n, e in metrics.items()]).select(*(columns or df.columns))
+    written.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(written.schema).parquet(path), obs.get

@@ -107,7 +107,8 @@ def golden_records(accounts: DataFrame, group: str, id_col: str, updated: str, f
         F.count(F.lit(1)).alias("accounts"), *[F.max_by(c, F.when(known(c), newest)).alias(c) for c in fields])
 
 
-def pseudonym(c: Column, key: str) -> Column:
+def pseudonym(c: Column, key: Column) -> Column:
     """One-way keyed token: SHA-256 over the secret key and the value. Equal
-    inputs give equal tokens; NULL stays NULL."""
-    return F.when(c.isNotNull(), F.sha2(F.concat(F.lit(key + "\u0000"), c.cast("string")), 256))
+    inputs give equal tokens; NULL stays NULL. The key comes as a column of the
+    data, since plans and event logs show literals."""
+    return F.when(c.isNotNull(), F.sha2(F.concat(key, F.lit("\0"), c.cast("string")), 256))

@@ -29,11 +29,12 @@ def raise_genre_prices(spark: SparkSession, data_dir: str, genre: str = "Technol
     new = F.round(F.col("price") * F.lit(factor).cast("decimal(4,2)"), 2).cast("decimal(10,2)")
     out = update_where(cat, hit, {"price": new}, flag="changed")
     root = new_folder(spark, "catalog_price_raise")
-    table, m = observed_write(out.drop("old_price"), f"{root}/catalog",
+    table, m = observed_write(out, f"{root}/catalog", columns=[c for c in cat.columns if c != "old_price"],
                               updated=F.count_if("changed"))
     _report(spark, root, m)
-    return out.select("book_id", "genre", "old_price", F.col("price").alias("new_price"),
-                      "changed")
+    return cat.select("book_id", "genre", "old_price", F.coalesce(hit, F.lit(False)).alias("changed")).join(
+        table.select("book_id", F.col("price").alias("new_price")), "book_id").select(
+        "book_id", "genre", "old_price", "new_price", "changed")
 
 
 RAISE_GENRE_PRICES_SQL = """

@@ -154,8 +154,9 @@ def mask_sensitive(spark: SparkSession, data_dir: str) -> DataFrame:
     phone and identity document, the last four card digits, birth year only,
     and no name, street or postal code. The key is read from the session
     setting ``tablewise.pseudonym.key`` (a random one per session if unset)."""
-    key = _pseudonym_key(spark)
-    s = read_table(spark, data_dir, "shoppers")
+    secret = spark.createDataFrame([(_pseudonym_key(spark),)], "_secret string")
+    key = F.col("_secret")
+    s = read_table(spark, data_dir, "shoppers").join(F.broadcast(secret))  # one row: the key stays out of the plan
     return s.select(
         "customer_id", "source_system",
         Q.pseudonym(Q.normalized_email(), key).alias("email_token"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 from pyspark.errors import AnalysisException
 
 
@@ -39,12 +39,13 @@ def read_json_records(spark: SparkSession, path: str, record_schema: StructType,
     says, is set aside whole and stops nothing. An envelope without the array, or
     with an empty one, has no records.
     """
-    schema = StructType().add(field, f"array<{record_schema.simpleString()}>").add("_unreadable", "string")
+    schema = StructType().add(field, ArrayType(record_schema)).add("_unreadable", "string")
     raw = (spark.read.schema(schema).option("multiLine", True)
            .option("columnNameOfCorruptRecord", "_unreadable").json(path))
     records = raw.where(F.col("_unreadable").isNull()).select(F.inline(F.col(field)))
-    unreadable = raw.where(F.col("_unreadable").isNotNull()).select(
-        F.col("_metadata.file_path").alias("file"), F.col("_unreadable").alias("content"), F.size(field).alias("_n")).drop("_n")
+    parsed = F.coalesce(F.size(field), F.lit(0)) >= 0  # always true: Spark wants a parsed column read beside the raw text
+    unreadable = raw.where(F.col("_unreadable").isNotNull() & parsed).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_unreadable").alias("content"))
     return records, unreadable
 
 
