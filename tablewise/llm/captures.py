@@ -56,7 +56,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     largest id counts; of records with one id, the earliest.
 
     Captures are dealt into ranges of URL and time, so a URL with most of them
-    fills many ranges. Each range hands its last response on, one row a range.
+    fills many ranges. Each range hands the last response of its last URL on to the
+    ranges that begin with that URL, which takes two rows a range.
     """
     spark = records.sparkSession
     full = (F.col("record_type") == "response") & (F.col("status") == 200)
@@ -68,11 +69,13 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     dealt = stored(timed.repartitionByRange(ranges, "key", "at").withColumn("part", F.spark_partition_id()), "captures")
     response = F.when(F.col("full"), F.struct("at", "record_id"))
-    last_key = dealt.groupBy("part").agg(F.max("key").alias("key"))
-    tails = dealt.groupBy("part", "key").agg(F.max(response).alias("tail")).join(F.broadcast(last_key), ["part", "key"])
-    before = tails.select("key", F.col("part").alias("from"), "tail")
-    carried = (last_key.select("part").join(F.broadcast(before), F.col("from") < F.col("part"))
-               .groupBy("part", "key").agg(F.max("tail").alias("carried")))
+    edges = dealt.groupBy("part").agg(F.min("key").alias("first"), F.max(F.struct("key", response.alias("tail"))).alias("end"))
+    passed = edges.select("part", F.inline(F.array(
+        F.struct(F.col("first").alias("key"), F.lit(None).cast(edges.schema["end"].dataType["tail"].dataType).alias("tail")),
+        F.struct(F.col("end.key").alias("key"), F.col("end.tail").alias("tail")))))
+    ranges_before = Window.partitionBy("key").orderBy("part").rangeBetween(Window.unboundedPreceding, -1)
+    carried = (passed.withColumn("carried", F.max("tail").over(ranges_before)).where("carried IS NOT NULL")
+               .groupBy("part", "key").agg(F.max("carried").alias("carried")))
     earlier = Window.partitionBy("part", "key").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
     found = (dealt.withColumn("own", F.max(response).over(earlier)).where("revisit")
              .join(F.broadcast(carried), ["part", "key"], "left")

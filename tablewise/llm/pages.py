@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tablewise.llm.common import read, stored
 
-_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+# Quotes count only after "=". What is not closed ends with the page, so that no place is tried twice.
+_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]|=\s*+(?:\"[^\"]*\"|'[^']*')?)*+)(?:>|\Z)", re.S)
 _NAMED = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW = frozenset("script style textarea title noscript iframe template".split())
@@ -33,10 +34,39 @@ _ASIDE_WORDS = re.compile(
     r"|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
 
 
-def runs(html: str) -> Iterator[tuple[str, int, bool, str, list[tuple[str, str, bool, int]]]]:
+Run = tuple[str, int, bool, str, list[tuple[str, str, bool, int]]]
+
+
+def article_runs(html: str) -> list[Run]:
+    """The text runs of a page that are no aside. Names can mislead: if they leave a
+    page without any text, an element that holds most of it is taken for its body,
+    such as a form around everything or a section called "social-science"."""
+    opened: frozenset[int] = frozenset()
+    while True:
+        inside, held, total = [], Counter(), 0
+        for run in runs(html, opened):
+            if not run[2]:
+                inside.append((*run[:4], list(run[4])))
+                continue
+            tag, _, _, begin = next(e for e in run[4] if e[2])
+            if tag not in _RAW and tag != "head":
+                size = len(run[3].strip())
+                total += size
+                if tag == "form" or tag not in _ASIDE_TAGS and tag != "header":
+                    held[begin] += size
+        if any(r[3].strip() for r in inside) or not held:
+            return inside
+        begin, size = held.most_common(1)[0]
+        if 2 * size <= total:
+            return inside
+        opened |= {begin}
+
+
+def runs(html: str, opened: frozenset[int] = frozenset()) -> Iterator[Run]:
     """The text runs of a page: ``(path, block, aside, text, elements)``. The path
     names the open elements with their classes, the block counts the blocks so
-    far, and ``aside`` tells that some open element is not part of an article."""
+    far, and ``aside`` tells that some open element is not part of an article.
+    Elements that begin at a place in ``opened`` are no aside of their own."""
     open_: list[tuple[str, str, bool, int]] = []  # tag, path, aside, where it begins
     block, at, size = 0, 0, len(html)
     while at < size:
@@ -71,8 +101,9 @@ def runs(html: str) -> Iterator[tuple[str, int, bool, str, list[tuple[str, str,
                 break
         parent, aside = (open_[-1][1], open_[-1][2]) if open_ else ("", False)
         names = " ".join(a or b or c for a, b, c in _NAMED.findall(rest))
-        aside = (aside or tag in _ASIDE_TAGS or (tag not in ("html", "body", "article", "main") and bool(_ASIDE_WORDS.search(names)))
-                 or (tag == "header" and not re.search(r"/(?:article|main)\b", parent)))
+        aside = aside or at not in opened and (
+            tag in _ASIDE_TAGS or (tag not in ("html", "body", "article", "main") and bool(_ASIDE_WORDS.search(names)))
+            or (tag == "header" and not re.search(r"/(?:article|main)\b", parent)))
         if tag in _RAW:
             end = re.compile(f"</{tag}", re.I).search(html, at)
             at = end.start() if end else size
@@ -114,9 +145,10 @@ def _tokens(blocks: bool):
             for host, html in zip(batch["host"], batch["html"]):
                 total, size = 0, 0
                 inside: dict[int, list] = {}
-                for path, _, aside, text, around in runs(html):
+                article = article_runs(html)
+                for path, _, _, text, around in article:
                     text = " ".join(text.split())
-                    if aside or not text:
+                    if not text:
                         continue
                     name = _name(path, text)
                     total, size = total + name, size + len(text)
@@ -132,7 +164,7 @@ def _tokens(blocks: bool):
                 out += [(host, page, outer, _signed(total - name), 2 * chars - size)
                         for outer, name, chars in inside.values() if often[outer] == 1 and _may_hold_article(outer)]
                 if blocks:
-                    out += [(host, page, None, _name(*block), 0) for block in _blocks(r for r in runs(html) if not r[2])]
+                    out += [(host, page, None, _name(*block), 0) for block in _blocks(article)]
             yield pd.DataFrame(out, columns=["host", "page", "path", "token", "more"])
     return tokens
 
@@ -151,7 +183,7 @@ def main_text(html: str | None, template: Template) -> str:
     """The blocks of the article slot, one to a line. An element is the page's slot
     only if the text around it is the template's, so no other text is lost; if
     there is none, all blocks that are no aside are taken."""
-    found = [r for r in runs(html or "") if not r[2]]
+    found = article_runs(html or "")
     for slot, around in template.slots:
         inside, total = [], 0
         for r in found:
@@ -168,7 +200,7 @@ def main_text(html: str | None, template: Template) -> str:
 
 
 def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html", least_pages: int = 10,
-                      share: float = 0.98, keep_shared: bool = False) -> DataFrame:
+                      share: float = 0.98, keep_shared: bool = False, spread: int = 32) -> DataFrame:
     """``pages`` with the column ``text``: the article of each page, without menus,
     headers, footers, sidebars, notices, adverts, forms and comments.
 
@@ -183,7 +215,10 @@ def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "h
     nearly all pages have are left out, unless the page has no others.
 
     Pages of smaller hosts, or without a URL, are read by their elements alone. A
-    null page has an empty text.
+    null page has an empty text. An existing column ``text`` is replaced.
+
+    Each template is copied ``spread`` times, and the pages of a host are dealt to the
+    copies, so a host with most pages is read by many tasks.
     """
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url_col), F.lit("")), r"^[^/]*//(?:[^/@]*@)?([^/:?#]*)", 1))
     rows = pages.where(F.col(html_col).isNotNull()).select(host.alias("host"), F.col(html_col).alias("html")).where("host != ''")
@@ -204,8 +239,11 @@ def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "h
             out.append(main_text(page, known[name]))
         return pd.Series(out, dtype=object)
 
-    joined = pages.withColumn("_host", host).join(templates.withColumnRenamed("host", "_of"), F.col("_host") == F.col("_of"), "left")
-    return joined.withColumn("text", text(F.col(html_col), F.col("_host"), F.col("_template"))).drop("_host", "_of", "_template")
+    copies = templates.select(F.col("host").alias("_of"), "_template", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))).alias("_copy"))
+    dealt = pages.withColumns({"_host": host, "_part": F.pmod(F.xxhash64(html_col, url_col), F.lit(spread)).cast("int")})
+    joined = dealt.join(copies, (F.col("_host") == F.col("_of")) & (F.col("_part") == F.col("_copy")), "left")
+    return (joined.withColumn("text", text(F.col(html_col), F.col("_host"), F.col("_template")))
+            .drop("_host", "_part", "_of", "_copy", "_template"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

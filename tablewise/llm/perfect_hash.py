@@ -1,4 +1,4 @@
-"""Minimal perfect hashing of 64-bit keys in NumPy.
+"""Minimal perfect hashing in NumPy of keys made of one or more 64-bit numbers.
 
 Level by level, keys are hashed into a bit array with two bits a key; a key
 alone in its place keeps it, and the others go to the next level. The number
@@ -14,10 +14,13 @@ _LEVELS = 48
 
 
 def _place(keys: np.ndarray, level: int, size: int) -> np.ndarray:
-    x = keys + np.uint64((0x9E3779B97F4A7C15 * (level + 1)) % 2 ** 64)
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return ((x ^ (x >> np.uint64(31))) % np.uint64(size)).astype(np.int64)
+    x = np.full(len(keys), (0x9E3779B97F4A7C15 * (level + 1)) % 2 ** 64, np.uint64)
+    for column in keys.reshape(len(keys), -1).T:
+        x = x + column
+        x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+        x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+        x = x ^ (x >> np.uint64(31))
+    return (x % np.uint64(size)).astype(np.int64)
 
 
 def build(keys: np.ndarray) -> tuple[np.ndarray, bytes]:

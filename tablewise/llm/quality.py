@@ -108,8 +108,10 @@ def fit_quality(x: np.ndarray, positive: np.ndarray, prior: float | None = None)
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, use: Column, id_col: str = "doc_id",
-                  text_col: str = "text", label_col: str = "quality", sample_rows: int = 10_000) -> DataFrame:
+                  text_col: str = "text", label_col: str = "quality", sample_rows: int = 10_000,
+                  score_col: str = "score") -> DataFrame:
     """``docs`` with ``score``, the chance that a document is good, from 0 to 1.
+    A column that is called ``score_col`` already is replaced.
 
     Trusted positives are documents with label 1 where ``use`` holds; labels of 0
     are never read as such. They are set against unlabelled text, drawn from all
@@ -126,12 +128,12 @@ def score_quality(docs: DataFrame, labels: DataFrame, use: Column, id_col: str =
     rows = sample.orderBy(id_col, "positive").select("x", "positive").toPandas()
     positive = rows["positive"].to_numpy(bool)
     if not positive.any():
-        return docs.withColumn("score", F.lit(0.5))
+        return docs.withColumn(score_col, F.lit(0.5))
     model = fit_quality(np.stack(rows["x"]), positive)
     score = F.pandas_udf(
         lambda texts: pd.Series(model.score(np.stack([features(t) for t in texts])) if len(texts) else [],
                                 dtype="float64"), "double")
-    return docs.withColumn("score", score(F.col(text_col)))
+    return docs.withColumn(score_col, score(F.col(text_col)))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tablewise.llm.common import read
+from tablewise.llm.common import read, stored
 from tablewise.llm.perfect_hash import PerfectHash, build
 
 _BLANK = b" \t\n\x0b\f\r"
@@ -44,15 +44,19 @@ def _line_hashes(least: int):
     return hashes
 
 
+def _keys(lines: pd.DataFrame) -> np.ndarray:
+    """Both hashes of each line: lines that share one of them stay apart."""
+    return lines[["place", "name"]].to_numpy(np.int64).view(np.uint64)
+
+
 def _index_shard(lines: pd.DataFrame) -> pd.DataFrame:
     """One shard of the index: a perfect hash over its lines, and by its index
-    the arrays of names, capped counts and keepers."""
-    place = lines["place"].to_numpy(np.int64)
-    sizes, bits = build(place.view(np.uint64))
-    at = PerfectHash(sizes, bits).index(place.view(np.uint64))
+    the arrays of names, counts and keepers."""
+    keys = _keys(lines)
+    sizes, bits = build(keys)
+    at = PerfectHash(sizes, bits).index(keys)
     arrays = []
-    for values in (lines["name"].to_numpy(np.int64),
-                   lines["docs"].clip(upper=255).to_numpy(np.uint8), lines["keeper"].to_numpy(np.int64)):
+    for values in (lines[c].to_numpy(np.int64) for c in ("name", "docs", "keeper")):
         array = np.empty_like(values)
         array[at] = values
         arrays.append(array.tobytes())
@@ -73,12 +77,12 @@ def _probe(least_docs: int):
                 if end > begin and not asked[begin]:
                     row, part = part.iloc[0], part.iloc[1:]
                     shard = (row["shard"], PerfectHash(row["sizes"], row["bits"]), np.frombuffer(row["prints"], np.int64),
-                             np.frombuffer(row["counts"], np.uint8), np.frombuffer(row["keepers"], np.int64))
+                             np.frombuffer(row["counts"], np.int64), np.frombuffer(row["keepers"], np.int64))
                 if shard is None or part.empty:
                     continue
                 part = part[part["shard"] == shard[0]]
                 _, table, prints, counts, keepers = shard
-                at = table.index(part["place"].to_numpy(np.int64).view(np.uint64))
+                at = table.index(_keys(part))
                 name, doc = part["name"].to_numpy(np.int64), part["doc"].to_numpy(np.int64)
                 goes = (at >= 0) & (prints[at] == name) & (counts[at] >= least_docs) & (keepers[at] != doc)
                 yield pd.DataFrame({"doc": doc[goes], "name": name[goes]})
@@ -87,7 +91,7 @@ def _probe(least_docs: int):
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                         least_chars: int = 20, least_docs: int = 3, shard_lines: int = 50_000,
-                        spread: int = 8) -> DataFrame:
+                        task_lines: int = 1_000_000) -> DataFrame:
     """``docs`` with repeated lines taken out of ``text_col``, and the columns
     ``n_lines`` (before) and ``n_dropped``.
 
@@ -97,27 +101,28 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     as often as it stands there. A null or empty text is one empty line.
 
     The repeated lines are indexed in shards of about ``shard_lines``: a minimal
-    perfect hash and, by its index, a 64-bit name, a count and the keeper. Each
-    shard is sent to ``spread`` partitions, among which the documents' line
-    hashes are dealt by document, so a line that most documents hold burdens
-    none of them. No line's text is shuffled by its key, and no list of a
-    line's documents is built.
-
-    Rows with the same id count as one document. Rows without an id keep all
-    their lines and don't count.
+    perfect hash and, by its index, a 64-bit name, a count and the keeper. A shard is
+    copied for about every ``task_lines`` lines to look up there, which are dealt to
+    the copies by document, so a line that most documents hold burdens no task. No
+    line's text is shuffled by its key, and no list of a line's documents is built.
+
+    Ids are whole numbers. Rows with the same id count as one document. Rows
+    without an id keep all their lines and don't count.
     """
     rows = docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
-    lines = rows.mapInPandas(_line_hashes(least_chars), "place bigint, name bigint, doc bigint").distinct()
+    lines = stored(rows.mapInPandas(_line_hashes(least_chars), "place bigint, name bigint, doc bigint").distinct(), "line-hashes")
     repeated = (lines.groupBy("place", "name")
                 .agg(F.count(F.lit(1)).alias("docs"), F.max("doc").alias("keeper"))
                 .where(F.col("docs") >= least_docs))
     shards = max(1, -(-repeated.count() // shard_lines))
-    shard = F.pmod(F.shiftright("place", 7), F.lit(shards)).alias("shard")
-    index = repeated.select("*", shard).groupBy("shard").applyInPandas(_index_shard, _INDEX)
+    repeated = repeated.withColumn("shard", F.pmod(F.shiftright("place", 7), F.lit(shards)))
+    copies = repeated.groupBy("shard").agg(F.ceil((F.sum("docs") + lines.count() / shards) / task_lines).alias("copies"))
+    index = repeated.groupBy("shard").applyInPandas(_index_shard, _INDEX).join(copies, "shard")
     none = [F.lit(0).cast("long").alias(c) for c in ("place", "name", "doc")]  # null would turn pandas' longs to doubles
-    index = index.select("*", *none, F.explode(F.sequence(F.lit(0), F.lit(spread - 1))).alias("part"))
-    asked = lines.select("*", shard, F.pmod(F.hash("doc"), F.lit(spread)).alias("part"))
+    index = index.select("*", *none, F.explode(F.sequence(F.lit(0).cast("long"), F.col("copies") - 1)).alias("part")).drop("copies")
+    asked = (lines.withColumn("shard", F.pmod(F.shiftright("place", 7), F.lit(shards))).join(copies, "shard")
+             .withColumn("part", F.pmod(F.xxhash64("doc"), F.col("copies"))).drop("copies"))
     dropped = (index.unionByName(asked, allowMissingColumns=True)
                .repartition("shard", "part").sortWithinPartitions("shard", "part", F.col("bits").isNull())
                .mapInPandas(_probe(least_docs), "doc bigint, name bigint")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -25,43 +26,57 @@ def _products(q: np.ndarray, c: np.ndarray) -> np.ndarray:
     return np.clip(whole(q) @ whole(c).T, -_LONG, _LONG).astype(np.int64)
 
 
-def _tile(k: int):
-    def select(tile: pd.DataFrame) -> pd.DataFrame:
-        """The k best candidates of this shard for each query of this block."""
-        out = []
-        for _, same in tile.groupby(tile["v"].str.len(), sort=False):
-            queries = same[same["is_query"]]
-            shard = same[~same["is_query"]].sort_values("id", kind="stable")
-            if queries.empty or shard.empty:
-                continue
-            ids = shard["id"].to_numpy(np.int64)
-            matrix = np.stack(shard["v"].to_numpy())
-            first = np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]])
-            unique = ids[first]
-            for at in range(0, len(queries), 256):
-                some = queries.iloc[at:at + 256]
-                scores = _products(np.stack(some["v"].to_numpy()), matrix)
-                if len(unique) < len(ids):
-                    scores = np.maximum.reduceat(scores, first, axis=1)
-                for query, row in zip(some["id"], scores):
-                    own = np.searchsorted(unique, query)
-                    if own < len(unique) and unique[own] == query:
-                        row, names = np.delete(row, own), np.delete(unique, own)
-                    else:
-                        names = unique
-                    if len(row) > k:
-                        bar = np.partition(row, len(row) - k)[len(row) - k]
-                        best = np.flatnonzero(row > bar)
-                        ties = np.flatnonzero(row == bar)[:k - len(best)]
-                        best = np.concatenate([best, ties])
-                    else:
-                        best = np.arange(len(row))
-                    out.append(pd.DataFrame({"query_id": query, "vec_id": names[best],
-                                             "score": row[best], "shard": same["shard"].iloc[0]}))
-        if not out:
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": [], "shard": []}, dtype="int64")
-        return pd.concat(out)
-    return select
+class _Shard:
+    """Candidates of one shard and one vector length, in order of their ids."""
+
+    def __init__(self, rows: pd.DataFrame):
+        rows = rows.sort_values("id", kind="stable")
+        ids = rows["id"].to_numpy(np.int64)
+        self.matrix = np.stack(rows["v"].to_numpy())
+        self.first = np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]])
+        self.ids, self.repeats = ids[self.first], len(self.first) < len(ids)
+
+    def best(self, query: int, row: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and scores of the k best candidates other than the query itself."""
+        names, own = self.ids, np.searchsorted(self.ids, query)
+        if own < len(names) and names[own] == query:
+            row, names = np.delete(row, own), np.delete(names, own)
+        if len(row) <= k:
+            return names, row
+        bar = np.partition(row, len(row) - k)[len(row) - k]
+        best = np.flatnonzero(row > bar)
+        best = np.concatenate([best, np.flatnonzero(row == bar)[:k - len(best)]])
+        return names[best], row[best]
+
+
+def _tiles(k: int):
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Rows come sorted: the candidates of a shard, then all queries. One shard is
+        held at a time, and the queries pass by in blocks."""
+        number, waiting, shard = None, [], {}
+        for batch in batches:
+            for current, rows in batch.groupby("shard", sort=True):
+                if current != number:
+                    number, waiting, shard = current, [], {}
+                waiting.append(rows[~rows["is_query"]])
+                queries = rows[rows["is_query"]]
+                if queries.empty:
+                    continue
+                if waiting:
+                    held = pd.concat(waiting)
+                    shard = {n: _Shard(same) for n, same in held.groupby(held["v"].str.len())} if len(held) else shard
+                    waiting = []
+                for length, same in queries.groupby(queries["v"].str.len()):
+                    for at in range(0, len(same) if length in shard else 0, 256):
+                        some, tile = same.iloc[at:at + 256], shard[length]
+                        scores = _products(np.stack(some["v"].to_numpy()), tile.matrix)
+                        if tile.repeats:
+                            scores = np.maximum.reduceat(scores, tile.first, axis=1)
+                        found = [tile.best(query, row, k) for query, row in zip(some["id"], scores)]
+                        yield pd.DataFrame({"query_id": np.repeat(some["id"].to_numpy(), [len(f[0]) for f in found]),
+                                            "vec_id": np.concatenate([f[0] for f in found]),
+                                            "score": np.concatenate([f[1] for f in found]), "shard": number})
+    return search
 
 
 def _numbers(n: int) -> Column:
@@ -77,16 +92,17 @@ def _best(hits: DataFrame, group: list[str], k: int) -> DataFrame:
 
 
 def top_k_inner_product(vectors: DataFrame, is_query, k: int = 5, id_col: str = "vec_id",
-                        vector_col: str = "vector", tile_rows: int = 4096,
+                        vector_col: str = "vector", tile_rows: int = 32_768,
                         fan_in: int = 64) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: for each row where the condition
     ``is_query`` holds, the ``k`` rows of other ids with the largest inner
     product, ties to the smaller id.
 
-    Queries and candidates are dealt into blocks of about ``tile_rows`` rows by
-    a hash, and each pair of blocks is one task-sized matrix product that keeps
-    ``k`` rows per query. The lists are then merged ``fan_in`` shards at a time,
-    so no merge grows with the number of shards.
+    Candidates are dealt into shards of about ``tile_rows`` rows by a hash. A task
+    holds one shard and lets all queries pass by in blocks, each a matrix product of
+    which ``k`` rows per query are kept. So no candidate is copied, and tasks grow in
+    number with the candidates. The lists are then merged ``fan_in`` shards at a
+    time, so no merge grows with the number of shards. Ids are whole numbers.
 
     Vectors hold whole numbers. Rows with a null id, a null vector or a null,
     NaN or infinite component take no part; neither do pairs of different
@@ -98,17 +114,11 @@ def top_k_inner_product(vectors: DataFrame, is_query, k: int = 5, id_col: str =
                            F.col(vector_col).cast("array<double>").alias("v"),
                            F.coalesce(is_query, F.lit(False)).alias("is_query"))
             .where(F.col("id").isNotNull() & F.col("v").isNotNull()).where(~bad).distinct())
-    total, asked = rows.agg(F.count(F.lit(1)), F.count_if("is_query")).head()
-    shards, blocks = max(1, -(-total // tile_rows)), max(1, -(-asked // tile_rows))
-    deal = F.xxhash64("id", "v")
-    candidates = rows.select(
-        "id", "v", F.lit(False).alias("is_query"), F.pmod(deal, F.lit(shards)).alias("shard"),
-        _numbers(blocks).alias("block"))
-    queries = rows.where("is_query").select(
-        "id", "v", "is_query", _numbers(shards).alias("shard"),
-        F.pmod(deal, F.lit(blocks)).alias("block"))
-    hits = (candidates.unionByName(queries).repartition(shards * blocks, "shard", "block")
-            .groupBy("shard", "block").applyInPandas(_tile(k), _HITS))
+    shards = max(1, -(-rows.count() // tile_rows))
+    candidates = rows.select("id", "v", F.lit(False).alias("is_query"), F.pmod(F.xxhash64("id", "v"), F.lit(shards)).alias("shard"))
+    queries = rows.where("is_query").select("id", "v", "is_query", _numbers(shards).alias("shard"))
+    hits = (candidates.unionByName(queries).repartition(shards, "shard").sortWithinPartitions("shard", "is_query")
+            .mapInPandas(_tiles(k), _HITS))
     while shards > fan_in:
         shards = -(-shards // fan_in)
         hits = _best(hits.withColumn("shard", F.floor(F.col("shard") / fan_in)), ["query_id", "shard"], k)

@@ -75,8 +75,9 @@ def fit_toxicity(rows: list[tuple[list[int], list[int] | None, int]], size: int,
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, use: Column, id_col: str = "doc_id",
                    text_col: str = "text", label_col: str = "toxic", sample_rows: int = 10_000,
-                   vocabulary: int = 300, least_docs: int = 4) -> DataFrame:
+                   vocabulary: int = 300, least_docs: int = 4, score_col: str = "score") -> DataFrame:
     """``docs`` with ``score``, the chance that a document is toxic, from 0 to 1.
+    A column that is called ``score_col`` already is replaced.
 
     Features are the different words of the whole text and their beginnings. At
     most about ``sample_rows`` labelled documents where ``use`` holds are used to
@@ -89,7 +90,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, use: Column, id_col: str
     totals = sample.groupBy("label").count().toPandas().set_index("label")["count"].to_dict()
     good, bad = totals.get(0, 0), totals.get(1, 0)
     if not good or not bad:
-        return docs.withColumn("score", F.lit(float(bad / (good + bad)) if good + bad else 0.5))
+        return docs.withColumn(score_col, F.lit(float(bad / (good + bad)) if good + bad else 0.5))
     seen = (sample.select("label", F.explode(features(text_col)).alias("feature")).groupBy("feature")
             .agg(F.sum("label").alias("b"), F.count(F.lit(1)).alias("n")).where(F.col("n") >= least_docs))
     rate = bad / (good + bad)
@@ -113,7 +114,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, use: Column, id_col: str
         return float(1 / (1 + np.exp(-np.clip(z, -30, 30))))
 
     udf = F.pandas_udf(lambda texts: pd.Series([score(t) for t in texts], dtype="float64"), "double")
-    return docs.withColumn("score", udf(F.col(text_col)))
+    return docs.withColumn(score_col, udf(F.col(text_col)))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
