@@ -18,8 +18,8 @@ from tablewise.llm.simhash import keep_one_of_each_group
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality model takes for good."""
-    scored = score_quality(docs, read(spark, sf_dir, "labels"), fold("doc_id", 3) != 1)
-    return scored.where("score >= 0.5").select(docs.columns)
+    scored = score_quality(docs, read(spark, sf_dir, "labels"), fold("doc_id", 3) != 1, score_col="_quality")
+    return scored.where("_quality >= 0.5").select(docs.columns)
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
