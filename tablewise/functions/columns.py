@@ -17,11 +17,6 @@ def nan_to_null(c: str | Column) -> Column:
     return F.nanvl(col_(c), F.lit(None).cast("double"))
 
 
-def is_missing(c: str | Column, is_double: bool) -> Column:
-    c = col_(c)
-    return (c.isNull() | F.isnan(c)) if is_double else c.isNull()
-
-
 def utc_date(ts: str | Column) -> Column:
     """Calendar date of an instant in UTC, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(col_(ts)) / MICROS_PER_DAY).cast("int"))
@@ -70,11 +65,6 @@ def hash_unit(text: Column) -> Column:
     return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("double") / 4294967296.0
 
 
-def safe_ratio(num: str | Column, den: str | Column) -> Column:
-    """num / den, NULL when den is 0 or NULL."""
-    return F.try_divide(col_(num), col_(den))
-
-
 def is_decimal_text(c: str | Column) -> Column:
     """Text that parses as a plain decimal number after trimming."""
     return F.trim(col_(c)).rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$")
@@ -86,12 +76,6 @@ def parse_decimal_text(c: str | Column) -> Column:
     return F.when(is_decimal_text(t), t.try_cast("double"))
 
 
-def gaussian_pdf(x: Column, mean: Column, std: Column) -> Column:
-    """Normal density at x."""
-    z = (x - mean) / std
-    return F.exp(-0.5 * z * z) / (std * F.lit(2.5066282746310002))
-
-
 def email_syntax_ok(email: str | Column) -> Column:
     """A stated subset of RFC 5322: exactly one '@' with non-empty sides, no
     white space in either part, and a '.' inside the domain that is neither

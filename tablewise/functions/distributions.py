@@ -43,12 +43,6 @@ def t_sf(t: Column, dof: Column) -> Column:
             .when(t >= 0, half).otherwise(1.0 - half)
 
 
-def chi2_sf(x: Column, dof: float) -> Column:
-    """P(X > x) for chi-square with ``dof`` degrees of freedom."""
-    return F.when(x.isNotNull() & ~F.isnan(x),
-                  _reflect(_GAMMA, "regularizedGammaQ", F.lit(dof / 2.0), x / 2.0))
-
-
 def f_sf(f: Column, d1: Column, d2: Column) -> Column:
     """P(F > f) for the F distribution with (d1, d2) degrees of freedom."""
     return F.when(f.isNotNull() & ~F.isnan(f) & (f >= 0),
