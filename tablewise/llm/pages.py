@@ -7,6 +7,7 @@ from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
+import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -34,31 +35,32 @@ _ASIDE_WORDS = re.compile(
     r"|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
 
 
-Run = tuple[str, int, bool, str, list[tuple[str, str, bool, int]]]
+Run = tuple[str, int, bool, str, tuple[tuple[str, str, bool, int], ...]]
 
 
-def article_runs(html: str) -> list[Run]:
-    """The text runs of a page that are no aside. Names can mislead: if they leave a
-    page without any text, an element that holds most of it is taken for its body,
-    such as a form around everything or a section called "social-science"."""
+def page_runs(html: str) -> list[Run]:
+    """The text runs of a page's body, each with whether it is an aside. Names can
+    mislead: if they leave a page without any text, an element that holds most of it
+    is taken for its body, such as a form around everything or a section called
+    "social-science"."""
     opened: frozenset[int] = frozenset()
     while True:
-        inside, held, total = [], Counter(), 0
-        for run in runs(html, opened):
-            if not run[2]:
-                inside.append((*run[:4], list(run[4])))
+        found, held, total = [], Counter(), 0
+        for path, block, aside, text, around in runs(html, opened):
+            if around and (around[-1][0] in _RAW or around[-1][0] == "head"):
                 continue
-            tag, _, _, begin = next(e for e in run[4] if e[2])
-            if tag not in _RAW and tag != "head":
-                size = len(run[3].strip())
+            found.append((path, block, aside, text, tuple(around)))
+            if aside:
+                tag, _, _, begin = next(e for e in around if e[2])
+                size = len(text.strip())
                 total += size
                 if tag == "form" or tag not in _ASIDE_TAGS and tag != "header":
                     held[begin] += size
-        if any(r[3].strip() for r in inside) or not held:
-            return inside
+        if any(r[3].strip() for r in found if not r[2]) or not held:
+            return found
         begin, size = held.most_common(1)[0]
         if 2 * size <= total:
-            return inside
+            return found
         opened |= {begin}
 
 
@@ -110,140 +112,174 @@ def runs(html: str, opened: frozenset[int] = frozenset()) -> Iterator[Run]:
         open_.append((tag, f"{parent}/{tag}" + (f".{names.replace('/', '')}" if names else ""), aside, at))
 
 
-def _blocks(found) -> list[tuple[str, str]]:
-    """The blocks of text runs that are not empty, each with the path it begins in."""
-    blocks: dict[int, tuple[str, list[str]]] = {}
-    for path, block, _, text, _ in found:
-        if block in blocks or text.strip():
-            blocks.setdefault(block, (path, []))[1].append(text)
-    return [(path, " ".join("".join(parts).split())) for path, parts in blocks.values()]
-
-
 def _name(path: str, text: str = "") -> int:
     return xxhash.xxh64_intdigest(f"{path}\0{text}") - 2 ** 63
 
 
-def _signed(x: int) -> int:
-    return (x + 2 ** 63) % 2 ** 64 - 2 ** 63
-
-
 def _may_hold_article(path: str) -> bool:
-    """Whether an element can be the slot. Parts of an ``article`` can't, and of a
+    """Whether an element can be the article's. Parts of an ``article`` can't, and of a
     ``main`` only an ``article`` can: what pages share in there belongs to the text."""
     *around, tag = [part.partition(".")[0] for part in path.split("/")]
     return tag in _HOLDERS and "article" not in around and ("main" not in around or tag == "article")
 
 
-def _tokens(blocks: bool):
-    """What to count of each page: the elements that stand once on it, by path, each
-    with the sum of the text around it, and if asked for, the blocks of text. The
-    row with an empty path counts the page itself. ``more`` is by how many
-    characters the text in an element exceeds the text around it."""
-    def tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            out = []
-            for host, html in zip(batch["host"], batch["html"]):
-                total, size = 0, 0
-                inside: dict[int, list] = {}
-                article = article_runs(html)
-                for path, _, _, text, around in article:
-                    text = " ".join(text.split())
-                    if not text:
-                        continue
-                    name = _name(path, text)
-                    total, size = total + name, size + len(text)
-                    for tag, outer, _, begin in around:
-                        if tag in _HOLDERS:
-                            held = inside.setdefault(begin, [outer, 0, 0])
-                            held[1] += name
-                            held[2] += len(text)
-                if not size:
-                    continue
-                page, often = _signed(total), Counter(outer for outer, _, _ in inside.values())
-                out.append((host, page, "", 0, 0))
-                out += [(host, page, outer, _signed(total - name), 2 * chars - size)
-                        for outer, name, chars in inside.values() if often[outer] == 1 and _may_hold_article(outer)]
-                if blocks:
-                    out += [(host, page, None, _name(*block), 0) for block in _blocks(article)]
-            yield pd.DataFrame(out, columns=["host", "page", "path", "token", "more"])
+def page_tokens(found: list[Run]) -> list[tuple[int, int, int]]:
+    """The tokens of a page in order: every element that holds text, named by its path,
+    and every text run, named by its path and words. Each comes with the place where
+    the element begins (-1 for text) and the number of its first run."""
+    tokens, seen = [], set()
+    for i, (path, _, _, text, around) in enumerate(found):
+        text = " ".join(text.split())
+        if text:
+            for _, outer, _, begin in around:
+                if begin not in seen:
+                    seen.add(begin)
+                    tokens.append((_name(outer), begin, i))
+            tokens.append((_name(path, text), -1, i))
     return tokens
 
 
+def _occurrences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """How often each token stands on each page, the sum of its places there, and by how
+    many characters the article text in it exceeds that around it. Token 0 counts pages."""
+    for batch in batches:
+        out = []
+        for host, html in zip(batch["host"], batch["html"]):
+            found = page_runs(html)
+            held, total = Counter(), 0
+            for _, _, aside, text, around in found:
+                if not aside and (size := len(text.strip())):
+                    total += size
+                    for element in around:
+                        held[element[3]] += size
+            if not total:
+                continue
+            tokens = page_tokens(found)
+            page = xxhash.xxh64_intdigest(np.array([t[0] for t in tokens], np.int64).tobytes()) - 2 ** 63
+            counts: dict[int, list[int]] = {0: [1, 0, 0]}
+            for place, (name, begin, _) in enumerate(tokens):
+                count = counts.setdefault(name, [0, 0, 0])
+                count[0] += 1
+                count[1] += place
+                count[2] += 2 * held[begin] - total if begin >= 0 else -1
+            out += [(host, page, name, *count) for name, count in counts.items()]
+        yield pd.DataFrame(out, columns=["host", "page", "token", "times", "places", "more"])
+
+
 class Template:
-    """What the pages of a host share: the elements that can be the article's slot,
-    innermost first, each with the sum of the text around it, and blocks of text."""
-
-    def __init__(self, tokens: list | None):
-        tokens = tokens if tokens is not None else []
-        self.fixed = {t["token"] for t in tokens if t["path"] is None}
-        self.slots = sorted(((t["path"], t["token"]) for t in tokens if t["path"]), key=lambda s: (-s[0].count("/"), s))
-
-
-def main_text(html: str | None, template: Template) -> str:
-    """The blocks of the article slot, one to a line. An element is the page's slot
-    only if the text around it is the template's, so no other text is lost; if
-    there is none, all blocks that are no aside are taken."""
-    found = article_runs(html or "")
-    for slot, around in template.slots:
-        inside, total = [], 0
-        for r in found:
-            if (r[0] + "/").startswith(slot + "/"):
-                inside.append(r)
-            elif text := " ".join(r[3].split()):
-                total += _name(r[0], text)
-        if _signed(total) == around and any(r[3].strip() for r in inside):
-            found = inside
-            break
-    blocks = _blocks(found)
-    own = [b for b in blocks if _name(*b) not in template.fixed] if template.fixed else blocks
-    return "\n".join(text for _, text in own or blocks)
-
-
-def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html", least_pages: int = 10,
-                      share: float = 0.98, keep_shared: bool = False, spread: int = 32) -> DataFrame:
+    """The equivalence classes of a host's tokens, those on most pages first, each with
+    its tokens in page order, and the elements that hold most of the article text."""
+
+    def __init__(self, classes=None, holders=None):
+        self.place = {int(token): (number, i, len(tokens)) for number, tokens in enumerate(classes if classes is not None else [])
+                      for i, token in enumerate(tokens)}
+        self.holders = {int(token) for token in holders} if holders is not None else set()
+
+    def fit(self, names: list[int]) -> set[int]:
+        """The tokens of a page that are the template's. A class is valid on the page if its
+        tokens come in the class's order, once or over and over. Paths nest the tokens of
+        valid classes in each other; a class that crosses another is divided there."""
+        following: dict[int, int] = {}  # which token of a class comes next
+        wrong: set[int] = set()
+        for name in names:
+            if name in self.place:
+                number, i, size = self.place[name]
+                if following.get(number, 0) != i:
+                    wrong.add(number)
+                following[number] = (i + 1) % size
+        wrong.update(number for number, i in following.items() if i)
+        return {name for name in names if name in self.place and self.place[name][0] not in wrong}
+
+
+def main_text(html: str | None, template: Template, keep_shared: bool = True) -> str:
+    """The blocks of a page's article, one to a line. Text that is neither the template's
+    nor an aside fills the template's slots. The article is the innermost element of
+    the template around all filled slots, among those that hold most of the text on
+    the host's pages; without one, it is all text that is no aside."""
+    found = page_runs(html or "")
+    fixed: set[int] = set()
+    element = None
+    if template.place:
+        tokens = page_tokens(found)
+        fixed = template.fit([name for name, _, _ in tokens])
+        filled = [i for name, begin, i in tokens if begin < 0 and name not in fixed and not found[i][2]]
+        if filled:
+            last = {begin for _, _, _, begin in found[filled[-1]][4]}
+            element = next((begin for _, path, _, begin in reversed(found[filled[0]][4])
+                            if begin in last and (name := _name(path)) in fixed and name in template.holders
+                            and _may_hold_article(path)), None)
+    blocks: dict[int, list[str]] = {}
+    own = set()
+    for path, block, aside, text, around in found:
+        if aside or element is not None and all(begin != element for _, _, _, begin in around):
+            continue
+        blocks.setdefault(block, []).append(text)
+        if (words := " ".join(text.split())) and (keep_shared or _name(path, words) not in fixed):
+            own.add(block)
+    lines = {block: " ".join("".join(parts).split()) for block, parts in blocks.items()}
+    return "\n".join(line for block, line in lines.items() if line and (block in own or not own))
+
+
+def host_templates(pages: DataFrame, least_pages: int, share: float) -> DataFrame:
+    """``classes`` and ``holders`` of each ``host`` from its pages' ``html``.
+
+    Tokens belong to one class if they stand equally often on every page of the host.
+    To tell, each token's counts on all pages are folded into one number, so no task
+    needs all pages of a host. Copies of a page count once. Tokens on fewer than
+    ``share`` of the pages, and classes of a single token, are no template, so a
+    template is no longer than a few pages."""
+    seen = pages.mapInPandas(_occurrences, "host string, page bigint, token bigint, times bigint, places bigint, more bigint").distinct()
+    tokens = stored(seen.groupBy("host", "token").agg(
+        F.count(F.lit(1)).alias("pages"), F.bit_xor(F.xxhash64("page", "times")).alias("vector"), F.sum("places").alias("places"),
+        ((F.sum("more") >= 0) & (F.max("times") == 1)).alias("holder")).where(F.col("pages") >= least_pages), "page-tokens")
+    totals = tokens.where("token = 0").select("host", F.col("pages").alias("of"))
+    classes = (tokens.where("token != 0").join(totals, "host").where(F.col("pages") >= share * F.col("of"))
+               .groupBy("host", "pages", "vector")
+               .agg(F.sort_array(F.collect_list(F.struct("places", "token"))).alias("tokens"),
+                    F.collect_list(F.when(F.col("holder"), F.col("token"))).alias("holders"))
+               .where(F.size("tokens") > 1))
+    nested = F.sort_array(F.collect_list(F.struct((-F.col("pages")).alias("order"), "vector", F.col("tokens.token").alias("tokens"))))
+    return classes.groupBy("host").agg(nested["tokens"].alias("classes"), F.flatten(F.collect_list("holders")).alias("holders"))
+
+
+def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html", least_pages: int = 3,
+                      share: float = 0.5, keep_shared: bool = False) -> DataFrame:
     """``pages`` with the column ``text``: the article of each page, without menus,
     headers, footers, sidebars, notices, adverts, forms and comments.
 
-    The pages of a host show its template. The slot that holds the article is the
-    innermost element that stands once on nearly all pages, at least
-    ``least_pages``, with the same text around it on all of them. So the text left
-    out is the template's, and a page that has other text around the slot takes
-    the next wider element. Copies of a page count once, and pages without text
-    don't count. An element with less text than there is around it is no slot.
+    The pages of a host show its template: elements and texts that stand equally
+    often on each of its pages form a class, and classes nest in each other. What a
+    page has between them fills the slots. Its article is the innermost element of
+    the template around all filled slots that are no aside by their tags and names,
+    so the text left out around it is the template's.
 
-    With ``keep_shared`` the slot's text is kept whole. Otherwise blocks of it that
-    nearly all pages have are left out, unless the page has no others.
+    With ``keep_shared`` the article is kept whole. Otherwise blocks of it that are the
+    template's are left out, unless the page has no others.
 
-    Pages of smaller hosts, or without a URL, are read by their elements alone. A
-    null page has an empty text. An existing column ``text`` is replaced.
+    Pages of hosts with fewer than ``least_pages`` different pages, or without a URL, are
+    read by their elements alone. A null page has an empty text. An existing column
+    ``text`` is replaced.
 
-    Each template is copied ``spread`` times, and the pages of a host are dealt to the
-    copies, so a host with most pages is read by many tasks.
+    The templates are stored first. So Spark knows their size: small ones are sent to
+    the pages, which then stay where they are, and otherwise the join splits large hosts.
     """
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url_col), F.lit("")), r"^[^/]*//(?:[^/@]*@)?([^/:?#]*)", 1))
     rows = pages.where(F.col(html_col).isNotNull()).select(host.alias("host"), F.col(html_col).alias("html")).where("host != ''")
-    seen = rows.mapInPandas(_tokens(not keep_shared), "host string, page bigint, path string, token bigint, more bigint").distinct()
-    tokens = stored(seen.groupBy("host", "path", "token").agg(F.count(F.lit(1)).alias("pages"), F.sum("more").alias("more"))
-                    .where((F.col("pages") >= least_pages) & (F.col("more") >= 0)), "page-tokens")
-    totals = tokens.where("path = ''").select("host", F.col("pages").alias("of"))
-    templates = (tokens.join(totals, "host").where(F.col("pages") >= share * F.col("of"))
-                 .groupBy("host").agg(F.collect_list(F.struct("path", "token")).alias("_template")))
+    templates = stored(host_templates(rows, least_pages, share), "page-templates")
 
     @F.pandas_udf("string")
-    def text(html: pd.Series, hosts: pd.Series, shared: pd.Series) -> pd.Series:
-        known: dict[str | None, Template] = {}
+    def text(html: pd.Series, hosts: pd.Series, classes: pd.Series, holders: pd.Series) -> pd.Series:
+        known: dict[str, Template] = {}
         out = []
-        for page, name, tokens in zip(html, hosts, shared):
+        for page, name, *template in zip(html, hosts, classes, holders):
             if name not in known:
-                known[name] = Template(tokens)
-            out.append(main_text(page, known[name]))
+                known[name] = Template(*template)
+            out.append(main_text(page, known[name], keep_shared))
         return pd.Series(out, dtype=object)
 
-    copies = templates.select(F.col("host").alias("_of"), "_template", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))).alias("_copy"))
-    dealt = pages.withColumns({"_host": host, "_part": F.pmod(F.xxhash64(html_col, url_col), F.lit(spread)).cast("int")})
-    joined = dealt.join(copies, (F.col("_host") == F.col("_of")) & (F.col("_part") == F.col("_copy")), "left")
-    return (joined.withColumn("text", text(F.col(html_col), F.col("_host"), F.col("_template")))
-            .drop("_host", "_part", "_of", "_copy", "_template"))
+    joined = pages.withColumn("_host", host).join(templates.toDF("_of", "_classes", "_holders"), F.col("_host") == F.col("_of"), "left")
+    return (joined.withColumn("text", text(F.col(html_col), F.col("_host"), F.col("_classes"), F.col("_holders")))
+            .drop("_host", "_of", "_classes", "_holders"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,7 +75,7 @@ def test_revisits_of_urls_that_fill_many_ranges(spark):
 
 
 def test_names_that_mislead_leave_the_article():
-    read = lambda html: pages.main_text(html, pages.Template(None))
+    read = lambda html: pages.main_text(html, pages.Template())
     nav, article = "<nav>Menu</nav>", "<h1>Title</h1><p>The text of it</p>"
     for begin, end in (('<div class="layout no-sidebar">', "</div>"), ("<form>", "</form>"), ('<section id="social-science">', "</section>")):
         assert read(f"<body>{nav}{begin}{article}{end}<footer>End</footer>") == "Title\nThe text of it"
@@ -87,7 +87,7 @@ def test_names_that_mislead_leave_the_article():
 def test_broken_markup_takes_linear_time():
     for part in ("<a ", "<!-- ", '<a x="', "<a '", "<", "<!", "<a x= "):
         began = time.process_time()
-        pages.main_text("<p>Text</p>" + part * 200_000, pages.Template(None))
+        pages.main_text("<p>Text</p>" + part * 200_000, pages.Template())
         assert time.process_time() - began < 5
 
 

@@ -216,6 +216,32 @@ def test_odd_pages_leave_the_slot_of_a_host(spark):
     assert got[120:] == ["", "Another layout", "Own words\nText"]
 
 
+def test_classes_of_a_template(spark):
+    """Notices without telling names, on small hosts, on some pages only and in another order."""
+    part = lambda i: f"<div class=a><p>Title {i}</p><p>{f'Text {i} ' * (i + 3)}</p></div>"
+    texts = [f"Title {i}\n{f'Text {i} ' * (i + 3)}".strip() for i in range(12)]
+    assert texts_of(spark, [f"<body><div class=x>House rules</div>{part(i)}" for i in range(4)]) == texts[:4]
+    some = [f"<body><div class=h>Our town</div>{'<div class=x><b>New</b> <i>offer</i></div>' if i % 4 else ''}{part(i)}<div class=f>End" for i in range(12)]
+    assert texts_of(spark, some) == texts
+    turned = texts_of(spark, some[:11] + [f"<body><div class=f>End</div>{part(11)}<div class=h>Our town"])
+    assert turned == texts[:11] + [f"End\n{texts[11]}\nOur town"]
+
+
+def test_order_makes_a_class_valid():
+    template = pages.Template([[1, 2], [3, 4, 5]])
+    assert template.fit([1, 3, 4, 5, 9, 3, 4, 5, 2]) == {1, 2, 3, 4, 5}
+    assert template.fit([1, 3, 5, 4, 2]) == {1, 2}
+    assert template.fit([2, 1, 3, 4]) == set() == template.fit([])
+
+
+def test_pages_with_clashing_columns_and_none(spark):
+    df = spark.createDataFrame([(1, "http://a.example/", "<p>One", "old", 5), (1, "http://a.example/", "<p>One", "old", 5), (2, None, None, None, None)],
+                               "page_id int, url string, html string, text string, host int")
+    got = pages.extract_main_text(df)
+    assert got.columns == df.columns and sorted(map(tuple, got.select("page_id", "text", "host").fillna(0).collect())) == [(1, "One", 5)] * 2 + [(2, "", 0)]
+    assert pages.extract_main_text(df.limit(0)).count() == 0
+
+
 def test_revisits(spark):
     schema = ("record_id bigint, url string, captured_at timestamp, record_type string, status int,"
               " headers array<struct<name:string,value:string>>, body string")
