@@ -100,6 +100,14 @@ def joint_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("p_e", "p_e_a", "p_e_b", "joint_estimate", "lift", "observed")
 
 
+JOINT_LIFT_SQL = VALID_SQL + """,
+t AS (SELECT e, COALESCE(Contract = 'Month-to-month', FALSE) AS a, COALESCE(InternetService = 'Fiber optic', FALSE) AS b FROM s),
+p AS (SELECT AVG(COALESCE(e, FALSE)::INT) AS p_e, AVG(COALESCE(e, FALSE)::INT) FILTER (WHERE a) AS p_e_a,
+             AVG(COALESCE(e, FALSE)::INT) FILTER (WHERE b) AS p_e_b, AVG(COALESCE(e, FALSE)::INT) FILTER (WHERE a AND b) AS observed FROM t)
+SELECT p_e, p_e_a, p_e_b, p_e_a * p_e_b / NULLIF(p_e, 0) AS joint_estimate,
+       p_e_a * p_e_b / NULLIF(p_e * p_e, 0) AS lift, observed FROM p
+"""
+
 FEATURES_BY_RATE = ["Contract", "InternetService", "PaymentMethod", "SeniorCitizen",
                     "PaperlessBilling"]
 

@@ -441,3 +441,11 @@ def pair_density(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalize_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The subscriber table under normalized column names."""
     return P.normalize_names(read_table(spark, data_dir, "subscribers"))
+
+
+NORMALIZE_COLUMN_NAMES_SQL = """
+SELECT customerID AS customerid, gender, SeniorCitizen AS seniorcitizen, Partner AS partner, tenure,
+       InternetService AS internetservice, Contract AS contract, PaperlessBilling AS paperlessbilling,
+       PaymentMethod AS paymentmethod, MonthlyCharges AS monthlycharges, TotalCharges AS totalcharges, Churn AS churn
+FROM subscribers
+"""

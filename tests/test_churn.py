@@ -15,6 +15,7 @@ CASES = [
     (c.churn_rate, c.CHURN_RATE_SQL),
     (c.conditional_churn, c.CONDITIONAL_CHURN_SQL),
     (c.churn_rate_by_feature, c.CHURN_RATE_BY_FEATURE_SQL),
+    (c.joint_lift, c.JOINT_LIFT_SQL),
     (c.encode_categories, c.ENCODE_CATEGORIES_SQL),
     (c.train_test_split, c.TRAIN_TEST_SPLIT_SQL),
     (c.naive_bayes_fit, c.NAIVE_BAYES_FIT_SQL),
@@ -66,6 +67,13 @@ def test_naive_bayes_scores_match_brute_force(frames):
     assert ((scores.p_churn > 0.5).astype(int) == scores.predicted).all()
 
 
+def test_expected_value_of_an_offer(spark, sf001, frames):
+    scores, got = frames[1]["p_churn"], c.expected_value_scores(spark, sf001).toPandas().set_index("customerID")
+    assert got.index.is_unique and set(got.index) == set(scores.index)
+    expected = (scores * 2000 * 0.4 - 300).reindex(got.index)
+    np.testing.assert_allclose(got["ev"], expected, rtol=1e-9, atol=1e-9)
+
+
 def test_roc_auc_is_pairwise_probability(spark, sf001, frames):
     _, scores = frames
     sc = scores.dropna(subset=["p_churn"])

@@ -29,6 +29,7 @@ CASES = [
     (f.corr_matrix, f.CORR_MATRIX_SQL, False),
     (f.top_correlated_pair, f.TOP_CORRELATED_PAIR_SQL, False),
     (f.strong_correlations, f.STRONG_CORRELATIONS_SQL, False),
+    (f.normalize_column_names, f.NORMALIZE_COLUMN_NAMES_SQL, False),
 ]
 
 
