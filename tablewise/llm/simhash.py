@@ -47,7 +47,9 @@ def near_fingerprints(prints: DataFrame) -> DataFrame:
     and chains of four to seven differ in one bit at most. The join key is a
     chain of four segments, 32 bits; one side also tries each single change in
     the fourth segment. Longer chains are checked before all 64 bits are. Every
-    fingerprint makes the same number of keys, and none is left out.
+    fingerprint makes the same number of keys, and none is left out. Spark takes
+    the rows that are made here for as few as the fingerprints, so it is told
+    to sort and merge them rather than to broadcast them through the driver.
     """
     starts = F.explode(F.array(*[
         F.struct(F.lit(i).alias("start"), _turned(F.col("print"), i).alias("ring")) for i in range(_SEGMENTS)]))
@@ -63,7 +65,7 @@ def near_fingerprints(prints: DataFrame) -> DataFrame:
         differing = F.bit_count(F.shiftrightunsigned(apart, 64 - n * _WIDTH) if n < _SEGMENTS else apart)
         within = within & (differing <= n * _MOST // _SEGMENTS)
     same = (asked["start"] == held["start"]) & (asked["chain"] == held["chain"])
-    return asked.join(held, same & within).select("a", "b")
+    return asked.join(held.hint("merge"), same & within).select("a", "b")
 
 
 def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle: int = 3) -> DataFrame:

@@ -62,6 +62,13 @@ def test_near_fingerprints_find_every_link(spark):
     assert {tuple(r) for r in pairs.collect()} == want
 
 
+def test_near_fingerprints_are_not_broadcast(spark, capsys):
+    """Few fingerprints make many keys, which must not meet on the driver."""
+    simhash.near_fingerprints(spark.range(1000).select(F.xxhash64("id").alias("print"))).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_one_document_of_each_group_stays(spark):
     text = " ".join(f"w{i}" for i in range(50))
     docs = table(spark, [text, text.upper(), "another text of a few words", None, ""])
