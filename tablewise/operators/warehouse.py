@@ -32,20 +32,27 @@ def placed_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
 
     Copies of a line share its order, so de-duplicating on (order_id, line_id)
     right after the order join reuses the join's partitioning instead of
-    shuffling again.
+    shuffling again. All shuffle partitions are kept: joined into few large
+    ones, their lines would take gigabytes to sort in one task.
     """
     o = orders.select("order_id", "customer_id", "ordered_at")
+    partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     f = (lines.select("line_id", "order_id", "isbn", "quantity", "price_at_order")
+              .repartition(partitions, "order_id")
               .join(o, "order_id")
               .dropDuplicates(["order_id", "line_id"]))
     return f.withColumn("revenue", F.col("quantity") * F.col("price_at_order"))
 
 
 def sales_lines(lines: DataFrame, orders: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The placed lines whose isbn is in the catalog. Reports per isbn sum the
-    placed lines first and look up the catalog afterwards, so that a best
-    seller's lines never meet in one task."""
-    return placed_lines(lines, orders).join(catalog.select("isbn").distinct(), "isbn", "left_semi")
+    """The placed lines whose isbn is in the catalog.
+
+    The catalog's isbns are hashed and the lines stream past them, so a best
+    seller's lines take no memory. As this comes first, rows stay partitioned by
+    order, and what groups them by order shuffles nothing.
+    """
+    isbns = catalog.select("isbn").distinct().hint("shuffle_hash")
+    return placed_lines(lines.join(isbns, "isbn", "left_semi"), orders)
 
 
 def order_revenue(fact: DataFrame) -> DataFrame:

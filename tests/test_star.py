@@ -40,6 +40,18 @@ def test_matches_sql(spark, request, folder, job, sql, ordered):
     assert_same(df, sql, d, ordered=ordered)
 
 
+@pytest.mark.parametrize("job", [star.star_big_spenders])
+def test_lines_are_not_sorted_in_few_large_tasks(spark, sf001, capsys, job):
+    """A best seller's lines stream past the catalog; the others keep all shuffle partitions."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        job(spark, sf001).explain()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin [isbn" in plan and "SortMergeJoin [isbn" not in plan and "REPARTITION_BY_NUM" in plan
+
+
 def test_keys_last_over_rebuilds(spark, odd, tmp_path):
     catalog, bridge, authors = (read_table(spark, odd, t) for t in ("book_catalog", "book_authors", "authors"))
     build = lambda books: {r.isbn: r for r in W.product_dimension(books, bridge, authors, str(tmp_path / "keys")).collect()}
