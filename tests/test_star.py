@@ -40,7 +40,7 @@ def test_matches_sql(spark, request, folder, job, sql, ordered):
     assert_same(df, sql, d, ordered=ordered)
 
 
-@pytest.mark.parametrize("job", [star.star_big_spenders, star.revenue_by_tier])
+@pytest.mark.parametrize("job", [star.star_big_spenders, star.revenue_by_tier, star.average_order_value])
 def test_lines_are_not_sorted_in_few_large_tasks(spark, sf001, capsys, job):
     """A best seller's lines stream past the catalog; the others keep all shuffle partitions."""
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
