@@ -25,7 +25,9 @@ from tablewise.llm.common import read, stored
 
 # A perfect difference set: each number from 1 to 132 is one difference modulo 133.
 _PERIOD, _COVER = 133, (1, 10, 11, 13, 27, 31, 68, 75, 83, 110, 115, 121)
-_CHUNK = 2_000_000
+# Positions that are named at once, that a bucket holds, and that a part of the documents
+# has. Comparing takes some 100 bytes for each, whatever the size of the corpus.
+_CHUNK, _BUCKET, _PART = 1_000_000, 1_000_000, 2_000_000
 _PACKED = "part bigint, docs binary, at binary, state binary"
 # What is known of a position: its passages are repeated; they need names of their
 # own; it takes part in no more comparisons; it is that of a single passage.
@@ -120,18 +122,20 @@ def _name_positions(length: int, buckets: int):
         held: list[tuple] = []
 
         def deal() -> pd.DataFrame:
-            at, short, wide = (np.concatenate([h[i] for h in held]) for i in (1, 2, 3))
+            single = held[0][2] is held[0][3]
             docs = np.repeat(np.array([h[0] for h in held], np.int64), [len(h[1]) for h in held])
+            at, wide = (np.concatenate([h[i] for h in held]) for i in (1, 3))
+            short = wide if single else np.concatenate([h[2] for h in held])
+            held.clear()
             state, first = _compare(short, wide, np.zeros(len(at), np.uint8))
             state[~first] |= _DONE
             bucket = np.where(first, short & np.uint64(0xFFFFFFFF), docs.view(np.uint64)) % np.uint64(buckets)
             kept = np.flatnonzero(first | (state != _DONE))
             kept = kept[np.argsort(bucket[kept], kind="stable")]
-            single = np.array_equal(short, wide)
             short, wide = np.where(first, short >> np.uint64(32), 0).astype(np.uint32), np.where(first, wide, 0)
             cuts = np.searchsorted(bucket[kept], np.arange(buckets + 1))
             rows = [(b, b"" if single else short[o].tobytes(), wide[o].tobytes(), docs[o].tobytes(),
-                     at[o].astype(np.uint32).tobytes(), state[o].tobytes())
+                     at[o].tobytes(), state[o].tobytes())
                     for b in range(buckets) if len(o := kept[cuts[b]:cuts[b + 1]])]
             return pd.DataFrame(rows, columns=["bucket", "short", "wide", "docs", "at", "state"])
 
@@ -140,11 +144,10 @@ def _name_positions(length: int, buckets: int):
             for doc, text, ask in zip(batch["doc"], batch["text"], batch["ask"]):
                 raw = np.frombuffer(text.encode(), np.uint8)
                 named = _sampled(raw, length) if ask is None else _single(raw, length, _positions(ask))
-                held.append((doc, *named))
+                held.append((doc, named[0].astype(np.uint32), *named[1:]))
                 size += len(named[0])
                 if size > _CHUNK:
                     yield deal()
-                    held.clear()
                     size = 0
         if size:
             yield deal()
@@ -189,14 +192,17 @@ def _by_document(found: DataFrame, parts: int) -> DataFrame:
         _unpack, "doc bigint, wide binary, one binary, ask binary")
 
 
-def _buckets(positions: float, rows: int = 2_000_000) -> int:
-    return int(positions // rows) + 1
+def _pieces(positions: float, size: int) -> int:
+    return int(positions // size) + 1
 
 
-def _find(rows: DataFrame, length: int, buckets: int, parts: int) -> DataFrame:
+def _find(rows: DataFrame, length: int, positions: float, parts: int) -> DataFrame:
+    """Repeated positions and those that ask for single passages. A task gets about two
+    buckets and compares one after the other, so tasks differ less than buckets dealt singly."""
+    buckets = _pieces(positions, _BUCKET)
     named = rows.mapInPandas(_name_positions(length, buckets),
                              "bucket bigint, short binary, wide binary, docs binary, at binary, state binary")
-    return named.repartition(buckets, "bucket").groupBy("bucket").applyInPandas(_repeated(parts), _PACKED)
+    return named.repartition(_pieces(positions, 2 * _BUCKET), "bucket").groupBy("bucket").applyInPandas(_repeated(parts), _PACKED)
 
 
 def _key(id_col: str, text: Column) -> Column:
@@ -219,12 +225,13 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(_key(id_col, text).alias("doc"), text.alias("text")).where(F.octet_length("text") >= length)
     total = rows.agg(F.sum(F.octet_length("text"))).head()[0] or 0
-    parts = _buckets(total * len(_COVER) / _PERIOD)
-    sampled = stored(_find(rows.withColumn("ask", F.lit(None).cast("binary")), length, parts, parts), "sampled-repeats")
+    positions = total * len(_COVER) / _PERIOD
+    parts = _pieces(positions, _PART)
+    sampled = stored(_find(rows.withColumn("ask", F.lit(None).cast("binary")), length, positions, parts), "sampled-repeats")
     asking = stored(_by_document(sampled, parts).where(F.octet_length("ask") > 0).select("doc", "ask"), "asking-samples")
     asked = (asking.agg(F.sum(F.octet_length("ask"))).head()[0] or 0) / 4
     # The reaches of neighbouring samples overlap, so a sample adds about a quarter of its own.
-    single = stored(_find(rows.join(asking, "doc"), length, _buckets(asked * _PERIOD / 4), parts), "single-repeats")
+    single = stored(_find(rows.join(asking, "doc"), length, asked * _PERIOD / 4, parts), "single-repeats")
     repeats = _by_document(sampled.union(single), parts)
 
     @F.pandas_udf("n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")

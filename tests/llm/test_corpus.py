@@ -8,6 +8,7 @@ import os
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -106,6 +107,16 @@ def test_repeated_passages_match_brute_force(spark, chunks):
         assert row.n_removed == gone.sum()
 
 
+def test_passages_are_named_in_small_pieces():
+    """However much text a task reads, it holds few positions at once, and loses none."""
+    rng = np.random.default_rng(8)
+    texts = [rng.integers(97, 123, 400_000, np.uint8).tobytes().decode() for _ in range(60)]
+    docs = (pd.DataFrame({"doc": [i], "text": [text], "ask": [None]}) for i, text in enumerate(texts))
+    held = [frame["at"].map(len).sum() // 4 for frame in repeated_passages._name_positions(200, 5)(docs)]
+    assert max(held) < 1_100_000
+    assert sum(held) == sum(len(repeated_passages._sampled(np.frombuffer(t.encode(), np.uint8), 200)[0]) for t in texts)
+
+
 @pytest.mark.parametrize("score, label, folds, out", [
     (quality.score_quality, "quality", 3, 1), (toxicity.score_toxicity, "toxic", 5, 0)])
 def test_held_out_accuracy(spark, score, label, folds, out):
